@@ -90,12 +90,23 @@ def _national_base(staged: StagedInputs, one_indicator_row: bool) -> DataFrame:
 
 def fct_emissions_by_country(staged: StagedInputs, agriculture: DataFrame, power: DataFrame,
                              transportation: DataFrame, waste: DataFrame, buildings: DataFrame,
-                             gases: list[str] | None = None) -> DataFrame:
+                             gases: list[str] | None = None,
+                             fanout_partitions: int | None = None) -> DataFrame:
     """The wide fact table with the original row fan-out.
 
     ``gases`` restricts the five sector inputs to those gas values; ``None``
     keeps all of them. Each sector join is a left join on (iso3, year).
+
+    The national rows are few, but every sector join multiplies them, so the
+    output is several orders of magnitude larger than any input. After the
+    first sector join the partial rows are spread round-robin over
+    ``fanout_partitions`` tasks (default: four per core), so one country-year
+    with many sector rows is multiplied out by many tasks, not by one. The
+    sector sides are small aggregates that adaptive execution broadcasts
+    when their measured size is below the broadcast threshold.
     """
+    spark = staged.gcp.sparkSession
+    parts = fanout_partitions or 4 * spark.sparkContext.defaultParallelism
     def restrict(df: DataFrame) -> DataFrame:
         return df.filter(F.col("gas").isin(gases)) if gases is not None else df
 
@@ -123,10 +134,12 @@ def fct_emissions_by_country(staged: StagedInputs, agriculture: DataFrame, power
             F.col("iso3").alias("_k"), F.col("emission_year").alias("_y"),
             F.col("emission_tonnes").alias("buildings_emission_tonnes"))),
     ]
-    for _, side in sector_inputs:
+    for i, (_, side) in enumerate(sector_inputs):
         out = out.join(
             side, (out.iso3 == side._k) & (out.emission_year == side._y), "left"
         ).drop("_k", "_y")
+        if i == 0:
+            out = out.repartition(parts)
     return out.select(*MART_COLUMNS)
 
 

@@ -17,7 +17,8 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def build_session(app_name: str = "emberline", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or fetch) a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -36,6 +37,8 @@ def build_session(app_name: str = "emberline", master: str | None = None,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

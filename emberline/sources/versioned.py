@@ -1,0 +1,66 @@
+"""A Parquet table kept as numbered snapshots, merged by key.
+
+Each merge writes a complete new snapshot folder and is committed by Spark's
+``_SUCCESS`` marker, so a merge that stops half-way leaves an uncommitted
+folder that readers ignore, and the previous snapshot stays current. Each
+snapshot name carries the label of the last batch merged into it, so a
+restarted load skips batches that are already in.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.operators.dedupe import latest_per_key
+
+_SNAPSHOT = re.compile(r"^v(\d{6})-(.+)-[0-9a-f]{8}$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def committed_snapshots(spark: SparkSession, table_path: str) -> list[tuple[int, str, str]]:
+    """(number, batch label, path) of every committed snapshot, oldest first."""
+    fs, root, jvm = _fs(spark, table_path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        m = _SNAPSHOT.match(name)
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((int(m.group(1)), m.group(2), status.getPath().toString()))
+    return sorted(out)
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
+    snaps = committed_snapshots(spark, table_path)
+    return spark.read.parquet(snaps[-1][2]) if snaps else None
+
+
+def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: list[str],
+                 order: list[str], label: str) -> DataFrame:
+    """Merge ``batch`` into the table, keeping the greatest row per key by ``order``.
+
+    The merge rule is idempotent and order-independent, so replaying a batch
+    or the whole input changes nothing.
+    """
+    snaps = committed_snapshots(spark, table_path)
+    rows = batch
+    if snaps:
+        rows = spark.read.parquet(snaps[-1][2]).unionByName(batch.select(*spark.read.parquet(snaps[-1][2]).columns))
+    merged = latest_per_key(rows, key, order)
+    number = snaps[-1][0] + 1 if snaps else 1
+    path = f"{table_path.rstrip('/')}/v{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def merged_labels(spark: SparkSession, table_path: str) -> set[str]:
+    return {label for _, label, _ in committed_snapshots(spark, table_path)}
