@@ -46,7 +46,11 @@ def year_of(ts: str | Column) -> Column:
     return F.year(col_of(ts)).cast("int")
 
 
-def safe_corr(x: str | Column, y: str | Column) -> Column:
+def _over(agg: Column, window) -> Column:
+    return agg.over(window) if window is not None else agg
+
+
+def safe_corr(x: str | Column, y: str | Column, window=None) -> Column:
     """Pearson r from centred sums; NULL when either variance is zero or n < 2.
 
     Spark's ``corr`` raises on constant input under ANSI mode; the centred sums
@@ -54,20 +58,22 @@ def safe_corr(x: str | Column, y: str | Column) -> Column:
     are non-null, and ``try_divide`` turns a zero denominator into NULL.
     """
     x, y = col_of(x), col_of(y)
-    return F.try_divide(
-        F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    )
+    sxy = _over(F.regr_sxy(y, x), window)
+    sxx = _over(F.regr_sxx(y, x), window)
+    syy = _over(F.regr_syy(y, x), window)
+    return F.try_divide(sxy, F.sqrt(sxx * syy))
 
 
-def ols_slope(y: str | Column, x: str | Column) -> Column:
+def ols_slope(y: str | Column, x: str | Column, window=None) -> Column:
     """Least-squares slope of y on x over rows where both are non-null."""
     x, y = col_of(x), col_of(y)
-    return F.try_divide(F.regr_sxy(y, x), F.regr_sxx(y, x))
+    return F.try_divide(_over(F.regr_sxy(y, x), window), _over(F.regr_sxx(y, x), window))
 
 
-def ols_intercept(y: str | Column, x: str | Column) -> Column:
+def ols_intercept(y: str | Column, x: str | Column, window=None) -> Column:
     x, y = col_of(x), col_of(y)
-    return F.regr_avgy(y, x) - ols_slope(y, x) * F.regr_avgx(y, x)
+    return (_over(F.regr_avgy(y, x), window)
+            - ols_slope(y, x, window) * _over(F.regr_avgx(y, x), window))
 
 
 def tonnes_share(tonnes: str | Column, total_mt: str | Column) -> Column:

@@ -58,3 +58,14 @@ def current_facility_rows(source_emissions: DataFrame) -> DataFrame:
         "emissions_quantity", nan_to_null("emissions_quantity")
     )
     return latest_per_key(rows, FACILITY_KEY, ["modified_date"])
+
+
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """One row per ``reading_id``: its earliest arrival by ``ingested_at``."""
+    rest = [c for c in readings.columns if c not in ("reading_id", "ingested_at")]
+    first = readings.groupBy("reading_id").agg(
+        F.min(F.struct("ingested_at", *rest)).alias("_first")
+    )
+    return first.select(
+        *[F.col(c) if c == "reading_id" else F.col(f"_first.{c}").alias(c) for c in readings.columns]
+    )

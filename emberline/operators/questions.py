@@ -116,7 +116,7 @@ def renewable_gap(mart: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("income_level") == "High income", F.col("renewable_pct"))).alias("high_mean"),
         F.avg(F.when(F.col("income_level") == "Low income", F.col("renewable_pct"))).alias("low_mean"),
     ).withColumn("gap", F.col("high_mean") - F.col("low_mean"))
-    return per_year.withColumn("gap_slope", ols_slope("gap", "emission_year").over(_all_rows()))
+    return per_year.withColumn("gap_slope", ols_slope("gap", "emission_year", _all_rows()))
 
 
 def _yearly_changes(mart: DataFrame, value: str) -> DataFrame:
@@ -288,8 +288,8 @@ def waste_per_facility(mart: DataFrame) -> DataFrame:
     return b.select(
         "country_name", "emission_year", "waste_facility_count", "waste_emission_tonnes",
         (F.col("waste_emission_tonnes") / F.col("waste_facility_count")).alias("tonnes_per_facility"),
-        safe_corr(F.col("waste_facility_count").cast("double"), "waste_emission_tonnes")
-        .over(_all_rows()).alias("correlation"),
+        safe_corr(F.col("waste_facility_count").cast("double"), "waste_emission_tonnes",
+                  _all_rows()).alias("correlation"),
     )
 
 
@@ -420,3 +420,20 @@ def dashboard_feeds(mart: DataFrame) -> DataFrame:
         "income_level", "emission_year", "countries", TOTAL, "population",
         F.try_divide(F.col("_tonnes"), F.col("population")).alias("t_per_capita"),
     )
+
+
+def validate_against_observations(mart: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per (metric, year): correlation of observed yearly means with national totals."""
+    from emberline.operators.dedupe import first_arrivals
+
+    obs = first_arrivals(readings).filter(F.col("value").isNotNull() & (F.col("value") >= 0))
+    means = obs.groupBy(
+        F.col("station_iso3").alias("iso3"), "metric", F.year("ts").alias("emission_year")
+    ).agg(F.avg("value").alias("obs_mean"))
+    rows = mart.filter(
+        F.col(TOTAL).isNotNull() & ~F.coalesce(F.col("region_name"), F.lit("")).isin("Aggregates")
+    ).join(means, ["iso3", "emission_year"])
+    return rows.groupBy("metric", F.col("emission_year").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"),
+        safe_corr("obs_mean", TOTAL).alias("correlation"),
+    )
