@@ -1,8 +1,8 @@
 """The wide national CO2 sheet: one row per year, one column per country.
 
 ``national_totals_long`` turns the sheet into one row per (year, country)
-with a value in megatonnes. The heading row is joined back by column name,
-so the whole reshaping is one distributed plan: unpivot, filter, join.
+with a value in megatonnes. The heading row is joined back by column position, so the whole reshaping
+is one distributed plan: explode each row's cells, filter, join.
 """
 
 from __future__ import annotations
@@ -26,20 +26,23 @@ def national_totals_long(sheet: DataFrame, line_col: str = "line",
     out, zeros and negatives stay.
     """
     value_cols = [c for c in sheet.columns if c not in (line_col, year_col)]
-    long = sheet.unpivot([line_col, year_col], value_cols, "column_name", "value_text")
-    headings = long.filter(F.col(line_col) == heading_line).select(
-        "column_name", F.col("value_text").alias("country")
+    cells = sheet.select(
+        line_col, year_col,
+        F.posexplode(F.array(*[F.col(c) for c in value_cols])).alias("column_pos", "value_text"),
+    )
+    headings = cells.filter(F.col(line_col) == heading_line).select(
+        "column_pos", F.col("value_text").alias("country")
     )
     values = (
-        long.filter(F.col(line_col) != heading_line)
+        cells.filter(F.col(line_col) != heading_line)
         .select(
-            "column_name",
+            "column_pos",
             finite_decimal(year_col).alias("year_value"),
             finite_decimal("value_text").alias("emissions_mtco2"),
         )
         .filter(F.col("year_value").isNotNull() & F.col("emissions_mtco2").isNotNull())
     )
-    return values.join(headings, "column_name").select(
+    return values.join(headings, "column_pos").select(
         F.col("year_value").cast("int").alias("year"),
         "country",
         "emissions_mtco2",
