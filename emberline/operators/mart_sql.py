@@ -1,7 +1,7 @@
 """DuckDB SQL that states the staged inputs and the country-year mart.
 
 The statements are written independently of the Spark plans, over the raw
-tables registered as views under their own names, and serve as reference
+tables registered as views under their own names, and state the expected
 results in the tests.
 """
 

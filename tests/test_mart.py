@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck001, name, job, sql):
+def test_matches_expected_sql(spark, sf001, duck001, name, job, sql):
     assert_same(job(spark, sf001), duck001, sql) > 0
 
 
