@@ -40,6 +40,36 @@ def co2e_totals(country_rows: DataFrame, unit_factors: dict[str, float] = UNIT_T
     )
 
 
+def non_co2_reconciliation(country_rows: DataFrame, reported: DataFrame) -> DataFrame:
+    """Inventory against reported methane and nitrous oxide, in megatonnes of CO2-equivalent.
+
+    One row per country, year and gas with a value on either side.
+    """
+    weights = {gas: GAS_WEIGHTS_100YR[gas] for gas in ("ch4", "n2o")}
+    mt = (F.col("emissions_quantity") * F.element_at(_literal_map(weights), F.col("gas"))
+          * F.element_at(_literal_map(UNIT_TO_TONNES), F.col("emissions_quantity_units")) / 1e6)
+    rows = country_rows.filter(
+        F.col("gas").isin(list(weights)) & F.col("emissions_quantity").isNotNull()
+        & F.col("emissions_quantity_units").isin(list(UNIT_TO_TONNES))
+    )
+    key = ["iso3", "emission_year", "gas"]
+    inventory = rows.groupBy(F.col("iso3_country").alias("iso3"), year_of("start_time").alias("emission_year"),
+                             "gas").agg(
+        F.sum(mt).alias("inventory_mtco2e"),
+        F.sum(F.when(F.col("sector") == "agriculture", mt).otherwise(0.0)).alias("_agriculture"))
+    national = (
+        reported.filter(F.coalesce("region_name", F.lit("")) != "Aggregates")
+        .groupBy("iso3", F.col("observation_year").alias("emission_year"))
+        .agg(F.max("methane_kt").alias("ch4"), F.max("nitrous_oxide_kt").alias("n2o"))
+        .unpivot(["iso3", "emission_year"], ["ch4", "n2o"], "gas", "reported_mtco2e")
+        .filter(F.col("reported_mtco2e").isNotNull())
+    )
+    return inventory.join(national, key, "full").select(
+        *key, "inventory_mtco2e", "reported_mtco2e",
+        F.try_divide("inventory_mtco2e", "reported_mtco2e").alias("coverage"),
+        F.try_divide("_agriculture", "inventory_mtco2e").alias("agriculture_share"))
+
+
 def gas_breakdown(country_rows: DataFrame) -> DataFrame:
     """Rows, missing quantities, tonnes and units per (sector, gas)."""
     units = F.array_sort(F.collect_set("emissions_quantity_units"))

@@ -46,17 +46,20 @@ def dedupe_country_emissions(country_emissions: DataFrame) -> DataFrame:
     return latest_per_key(rows, COUNTRY_KEY, ["modified_date", "emissions_quantity"])
 
 
-def current_facility_rows(source_emissions: DataFrame) -> DataFrame:
+def current_facility_rows(source_emissions: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current facility rows: one per (source_id, gas, start_time).
 
     The row with the greatest ``modified_date`` wins; rows equal in key and
     date are copies and collapse. NaN quantities are stored as NULL. Applying
     the same rows again gives the same result, so this is also the merge rule
-    of the persistent facility table.
+    of the persistent facility table. ``columns`` limits what is read and
+    returned beside the key and the date.
     """
-    rows = source_emissions.withColumn(
-        "emissions_quantity", nan_to_null("emissions_quantity")
-    )
+    rows = source_emissions
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys([*FACILITY_KEY, "modified_date", *columns]))
+    if "emissions_quantity" in rows.columns:
+        rows = rows.withColumn("emissions_quantity", nan_to_null("emissions_quantity"))
     return latest_per_key(rows, FACILITY_KEY, ["modified_date"])
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import year_of
+from emberline.functions.columns import nan_to_null, year_of
 
 KEY = ["iso3_country", "sector", "gas", "emission_year"]
 
@@ -142,3 +142,66 @@ def approx_distinct_facilities(source_emissions: DataFrame, lg_config_k: int = 1
         F.count(F.lit(1)).alias("n_rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg("source_id", lg_config_k)).alias("facilities"),
     )
+
+
+def corrected_facility_sums(country_rows: DataFrame, facility_rows: DataFrame) -> DataFrame:
+    """Inventory totals beside facility sums that count each facility once.
+
+    Covers power, transportation and waste per country, subsector, gas and year.
+    Owners and capacities play no part.
+    """
+    key = ["iso3_country", "sector", "subsector", "emission_year", "gas"]
+    inventory = (
+        country_rows.filter(F.col("sector").isin("power", "transportation", "waste")
+                            & F.col("emissions_quantity").isNotNull())
+        .withColumn("emission_year", year_of("start_time")).groupBy(*key)
+        .agg(F.sum("emissions_quantity").alias("country_emission_tonnes"))
+    )
+    sums = facility_rows.withColumn("emission_year", year_of("start_time")).groupBy(*key).agg(
+        F.count_distinct("source_id").alias("facility_count"),
+        F.sum("emissions_quantity").alias("sources_emission_tonnes"))
+    return inventory.join(sums, key, "left")
+
+
+def facility_restatements(source_emissions: DataFrame) -> DataFrame:
+    """Totals as first reported and as they stand now, with how many values were restated."""
+    quantity = nan_to_null("emissions_quantity")
+    versions = source_emissions.groupBy("source_id", "gas", "start_time").agg(
+        F.count_distinct("modified_date").alias("_versions"),
+        F.min(F.struct("modified_date", quantity.alias("q"))).alias("_first"),
+        F.max(F.struct("modified_date", quantity.alias("q"), "iso3_country", "sector")).alias("_now"))
+    return versions.filter(F.col("_now.iso3_country").isNotNull()).groupBy(
+        F.col("_now.iso3_country").alias("iso3_country"), F.col("_now.sector").alias("sector"), "gas",
+        year_of("start_time").alias("emission_year"),
+    ).agg(
+        F.count(F.lit(1)).alias("reported_values"),
+        F.count_if(F.col("_versions") > 1).alias("restated_values"),
+        F.sum("_first.q").alias("first_tonnes"), F.sum("_now.q").alias("current_tonnes"))
+
+
+def monthly_national_emissions(country_rows: DataFrame, facility_rows: DataFrame) -> DataFrame:
+    """Annual inventory tonnes spread over the months as the facilities' emissions are.
+
+    Twelve rows for each country, sector, gas and year whose facilities report
+    more than nothing; their shares add up to 1.
+    """
+    annual = (
+        country_rows.filter(F.col("emissions_quantity").isNotNull())
+        .withColumn("emission_year", year_of("start_time")).groupBy(*KEY)
+        .agg(F.sum("emissions_quantity").alias("annual_tonnes"))
+    )
+    months = F.array(*(
+        F.coalesce(F.sum(F.when(F.month("start_time") == month, F.col("emissions_quantity"))), F.lit(0.0))
+        for month in range(1, 13)))
+    profile = (
+        facility_rows.filter(F.col("iso3_country").isNotNull() & (F.col("emissions_quantity") >= 0))
+        .withColumn("emission_year", year_of("start_time")).groupBy(*KEY)
+        .agg(F.sum("emissions_quantity").alias("_year"), months.alias("_months"))
+        .filter(F.col("_year") > 0)
+    )
+    spread = annual.join(profile, KEY).select(
+        *KEY, "annual_tonnes", "_year", F.posexplode("_months").alias("_at", "_tonnes"))
+    share = F.col("_tonnes") / F.col("_year")
+    return spread.select(
+        "iso3_country", "sector", "gas", F.make_date("emission_year", F.col("_at") + 1, F.lit(1)).alias("month"),
+        "annual_tonnes", share.alias("month_share"), (F.col("annual_tonnes") * share).alias("monthly_tonnes"))

@@ -88,6 +88,27 @@ def _national_base(staged: StagedInputs, one_indicator_row: bool) -> DataFrame:
     ).select("b.*", F.col("e.co2_kt").alias("wb_co2_kt"), "e.co2_per_capita")
 
 
+def _by_code(panel: DataFrame, values: list[str]) -> DataFrame:
+    """Per (iso3, year) the rows of all names with that code, in order of name."""
+    row = F.struct("country_name", *values)
+    return panel.groupBy("iso3", F.col("observation_year").alias("emission_year")).agg(
+        F.array_sort(F.collect_list(row)).alias("_rows"))
+
+
+def _resolved_base(staged: StagedInputs, codes: DataFrame) -> DataFrame:
+    """National rows with the indicators of their resolved code; an equal name comes first."""
+    context = ["region_name", "income_level", "population", "gdp_usd", "renewable_pct"]
+    emissions = ["co2_kt", "co2_per_capita"]
+    out = staged.gcp.join(codes.select("country_name", "iso3"), "country_name", "left")
+    for panel, values in ((staged.context, context), (staged.emissions, emissions)):
+        out = out.join(_by_code(panel, values), ["iso3", "emission_year"], "left")
+        same = F.filter("_rows", lambda row: row["country_name"] == F.col("country_name"))
+        chosen = F.coalesce(F.get(same, F.lit(0)), F.get("_rows", F.lit(0)))
+        out = out.withColumn("_row", chosen).select(
+            *(c for c in out.columns if c != "_rows"), *(F.col(f"_row.{v}").alias(v) for v in values))
+    return out.withColumnsRenamed({"emissions_mtco2": "total_emissions_mtco2", "co2_kt": "wb_co2_kt"})
+
+
 def fct_emissions_by_country(staged: StagedInputs, agriculture: DataFrame, power: DataFrame,
                              transportation: DataFrame, waste: DataFrame, buildings: DataFrame,
                              gases: list[str] | None = None,
@@ -200,16 +221,21 @@ def facility_counts(facility_rows: DataFrame, source_ownership: DataFrame, gas:
 
 def country_year_mart(staged: StagedInputs, country_emissions: DataFrame,
                       source_emissions: DataFrame, source_ownership: DataFrame,
-                      gas: str = "co2") -> DataFrame:
+                      gas: str = "co2", codes: DataFrame | None = None) -> DataFrame:
     """The 22 fact columns at one row per country and year, for one gas.
 
+    ``codes`` (country_name, iso3) matches countries by resolved code; without
+    it they match by equal name.
+
     Sector tonnes come from current inventory rows; facility counts from
     current facility rows. Both are aggregated to (iso3, year) first, so the
     joins to the national rows are at most one-to-one.
     """
-    base = _national_base(staged, one_indicator_row=True)
+    base = _national_base(staged, one_indicator_row=True) if codes is None else _resolved_base(staged, codes)
     tonnes = sector_tonnes(dedupe_country_emissions(country_emissions), gas)
-    counts = facility_counts(current_facility_rows(source_emissions), source_ownership, gas)
+    facility_rows = current_facility_rows(
+        source_emissions, ["iso3_country", "sector", "source_name", "emissions_quantity"])
+    counts = facility_counts(facility_rows, source_ownership, gas)
     out = base.join(tonnes, ["iso3", "emission_year"], "left").join(
         counts, ["iso3", "emission_year"], "left"
     )

@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -103,15 +105,16 @@ def climate_profiles(mart: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     vec = VectorAssembler(inputCols=FEATURES, outputCol="_raw").transform(rows)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True,
                             withStd=True).fit(vec).transform(vec)
+    scaled = scaled.persist()
     n = scaled.count()
-    k_eff = min(k, n) if n else k
+    k_eff = min(k, scaled.select("features").distinct().count()) if n else k
     result = None
-    for attempt in range(5):
+    for attempt in count():
         model = KMeans(k=max(k_eff, 1), seed=seed + attempt, maxIter=max_iter, tol=0.0,
                        featuresCol="features", predictionCol="cluster").fit(scaled)
         result = model.transform(scaled)
         sizes = result.groupBy("cluster").count().collect()
-        if n < k or len(sizes) == k_eff:
+        if not n or len(sizes) == k_eff:
             break
     return result.select("country_name", "emission_year", "income_level",
                          F.col("cluster").cast("int").alias("cluster"))

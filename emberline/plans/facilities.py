@@ -2,67 +2,64 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import nan_to_null
 from emberline.operators import conform, facilities
 from emberline.operators.dedupe import FACILITY_KEY, current_facility_rows, dedupe_country_emissions
-from emberline.session import workspace
+from emberline.session import persistent_state, workspace
 from emberline.sources import indicators, versioned
 from emberline.sources.catalog import RawTables
 from emberline.sources.sinks import replace_table
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return current_facility_rows(RawTables(spark, folder).source_emissions)
+MEASURE = ["sector", "iso3_country", "emissions_quantity"]
+
+
+def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Current facility rows with their keys, the measure columns and ``columns``."""
+    return current_facility_rows(RawTables(spark, folder).source_emissions, [*MEASURE, *columns])
 
 
-def facility_emissions_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge facility rows into the persistent current-facility table.
+def facility_emissions_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge facility rows into the persistent current-facility table at ``target``.
 
-    Rows are applied as batches by year of ``modified_date``, oldest first.
-    A batch already merged into a committed snapshot is skipped, so a
-    restarted run resumes; replaying merged rows changes nothing.
+    Every run merges the input files that the table has not seen, with all their
+    rows and corrections, and returns the whole table. Without ``target`` each
+    input folder has a table of its own, which later applications continue.
     """
-    rows = RawTables(spark, folder).source_emissions.withColumn(
-        "emissions_quantity", nan_to_null("emissions_quantity")
-    )
-    target = workspace(spark, "tables", "facility_emissions")
-    years = sorted(r[0] for r in rows.select(F.year("modified_date")).distinct().collect()
-                   if r[0] is not None)
-    done = versioned.merged_labels(spark, target)
-    current = versioned.read_current(spark, target)
-    for y in years:
-        label = f"modified{y}"
-        if label in done:
-            continue
-        batch = rows.filter(F.year("modified_date") == y)
-        current = versioned.merge_latest(spark, target, batch, FACILITY_KEY, ["modified_date"], label)
-    if current is None:
-        current = versioned.merge_latest(spark, target, rows.limit(0), FACILITY_KEY,
-                                         ["modified_date"], "empty")
-    return current.select(*rows.columns)
+    source = RawTables(spark, folder).source_emissions
+    rows = source.select(
+        *source.columns, *(F.col(f"_metadata.{c}").alias(c) for c in versioned.FILE_IDENTITY)
+    ).withColumn("emissions_quantity", nan_to_null("emissions_quantity"))
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    merged = versioned.merge_new_files(
+        spark, target or persistent_state(spark, "facility_emissions", name), source, rows,
+        FACILITY_KEY, ["modified_date"])
+    return merged.select(*source.columns)
 
 
 def facility_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = RawTables(spark, folder)
-    return facilities.facility_coverage(current_facility_rows(t.source_emissions),
+    return facilities.facility_coverage(_current(spark, folder),
                                         dedupe_country_emissions(t.country_emissions))
 
 
 def top_facilities_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    return facilities.top_facilities_per_country(_current(spark, folder))
+    return facilities.top_facilities_per_country(_current(spark, folder, "source_name", "subsector"))
 
 
 def owner_emissions(spark: SparkSession, folder: str) -> DataFrame:
     t = RawTables(spark, folder)
-    return facilities.owner_emissions(current_facility_rows(t.source_emissions), t.source_ownership)
+    return facilities.owner_emissions(_current(spark, folder), t.source_ownership)
 
 
 def facility_confidence_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = RawTables(spark, folder)
-    return facilities.facility_confidence_mix(current_facility_rows(t.source_emissions),
+    return facilities.facility_confidence_mix(_current(spark, folder),
                                               t.source_confidence)
 
 
@@ -88,3 +85,17 @@ def emissions_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact.withColumn("event_year", F.year("event_time"))
     written = replace_table(fact, workspace(spark, "star", "emissions_events"), ["event_year"])
     return written.select("source_id", "gas", "event_time", "value", "location_id", "source_dim_id")
+
+
+def corrected_facility_sums(spark: SparkSession, folder: str) -> DataFrame:
+    inventory = dedupe_country_emissions(RawTables(spark, folder).country_emissions)
+    return facilities.corrected_facility_sums(inventory, _current(spark, folder, "subsector"))
+
+
+def facility_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return facilities.facility_restatements(RawTables(spark, folder).source_emissions)
+
+
+def monthly_national_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    inventory = dedupe_country_emissions(RawTables(spark, folder).country_emissions)
+    return facilities.monthly_national_emissions(inventory, _current(spark, folder))

@@ -10,12 +10,14 @@ from emberline.sources import landing
 from emberline.sources.catalog import RawTables
 from emberline.sources.sinks import replace_table
 
+# Larger files are reported and left out by these jobs.
+LARGEST_FILE_BYTES = 524_288_000
 NATIONAL_SHEET_SUFFIX = "global_carbon_project/export_emissions.csv"
 
 
 def landing_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file with its target raw table, or the reason it is skipped."""
-    return landing.file_manifest(RawTables(spark, folder).landing_files)
+    return landing.file_manifest(RawTables(spark, folder).landing_files, max_bytes=LARGEST_FILE_BYTES)
 
 
 def climate_trace_landing_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +27,7 @@ def climate_trace_landing_load(spark: SparkSession, folder: str) -> DataFrame:
     their failing columns in a quarantine table. Returns rows loaded per file.
     """
     files = RawTables(spark, folder).landing_files
-    manifest = landing.file_manifest(files)
+    manifest = landing.file_manifest(files, max_bytes=LARGEST_FILE_BYTES)
     report, quarantine = landing.load_landed_tables(
         files, manifest,
         table_path=lambda t: workspace(spark, "raw", t),
@@ -37,7 +39,7 @@ def climate_trace_landing_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     files = RawTables(spark, folder).landing_files
-    return landing.schema_drift(files, landing.file_manifest(files))
+    return landing.schema_drift(files, landing.file_manifest(files, max_bytes=LARGEST_FILE_BYTES))
 
 
 def gcp_csv_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,4 +47,4 @@ def gcp_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     files = RawTables(spark, folder).landing_files.filter(
         F.col("path").endswith(NATIONAL_SHEET_SUFFIX)
     )
-    return replace_table(landing.wide_sheet_rows(files), workspace(spark, "raw", "gcp_emissions_csv"))
+    return replace_table(landing.wide_sheet_rows(files), workspace(spark, "raw", "gcp_emissions"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.operators import conform, quality
 from emberline.operators.dedupe import FACILITY_KEY, dedupe_country_emissions
@@ -39,9 +40,11 @@ def quality_report(spark: SparkSession, folder: str, max_null_rate: float = 0.05
 def enforce_schema_split(spark: SparkSession, folder: str) -> DataFrame:
     """Write conforming and rejected facility rows to separate tables."""
     checked = quality.schema_rule_reason(RawTables(spark, folder).source_emissions)
-    path = workspace(spark, "quality", "facility_rows_checked")
-    written = replace_table(checked, path, ["status"])
-    return written.select("source_id", "gas", "start_time", "modified_date", "status", "reason")
+    conforming, rejected = (
+        replace_table(checked.filter(F.col("status") == status), workspace(spark, "quality", f"facility_rows_{status}"))
+        for status in ("conforming", "rejected")
+    )
+    return conforming.unionByName(rejected).select("source_id", "gas", "start_time", "modified_date", "status", "reason")
 
 
 def co2e_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +62,9 @@ def resolve_country_names(spark: SparkSession, folder: str) -> DataFrame:
     )
     return conform.resolve_country_names(names, indicators.country_lookup(t.countries),
                                          t.country_aliases)
+
+
+def non_co2_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = RawTables(spark, folder)
+    reported = indicators.stage_wb_emissions(indicators.wb_emissions(t.indicator_observations, t.countries))
+    return conform.non_co2_reconciliation(dedupe_country_emissions(t.country_emissions), reported)

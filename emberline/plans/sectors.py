@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from emberline.operators import marts, staging
 from emberline.operators.dedupe import current_facility_rows
 from emberline.operators import dedupe
+from emberline.operators.conform import resolve_country_names
 from emberline.session import workspace
 from emberline.sources.catalog import RawTables
+from emberline.sources.indicators import country_lookup
 from emberline.sources.sinks import replace_partitions, replace_table
 
 
@@ -63,6 +65,12 @@ def fct_emissions_by_country(spark: SparkSession, folder: str,
     return replace_table(df, workspace(spark, "mart", "fct_emissions_by_country"))
 
 
+def fct_emissions_by_country_co2(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide fact table for the one gas that its national totals measure."""
+    df = fct_emissions_by_country_plan(RawTables(spark, folder), ["co2"])
+    return replace_table(df, workspace(spark, "mart", "fct_emissions_by_country_co2"))
+
+
 def check_mart(mart: DataFrame, staged_gcp: DataFrame) -> None:
     """Assert one row per country and year, and that national totals are preserved."""
     dup = (
@@ -84,10 +92,28 @@ def country_year_mart(spark: SparkSession, folder: str, gas: str = "co2") -> Dat
     mart = marts.country_year_mart(staged, t.country_emissions, t.source_emissions,
                                    t.source_ownership, gas)
     path = workspace(spark, "mart", "country_year_mart")
+    return _publish_mart(mart, path, staged.gcp)
+
+
+def _publish_mart(mart: DataFrame, path: str, staged_gcp: DataFrame) -> DataFrame:
+    """Write the mart's years, check them, and return them without older ones on disk."""
+    years = staged_gcp.select("emission_year").distinct()
     written = replace_partitions(mart, path, ["emission_year"]).select(*marts.MART_COLUMNS)
-    check_mart(written, staged.gcp)
+    written = written.join(years, "emission_year", "left_semi").select(*marts.MART_COLUMNS)
+    check_mart(written, staged_gcp)
     return written
 
 
+def country_year_mart_resolved(spark: SparkSession, folder: str, gas: str = "co2") -> DataFrame:
+    """The country-year mart with countries matched by resolved code instead of by name."""
+    t = RawTables(spark, folder)
+    staged = marts.StagedInputs.from_raw(t.national_totals, t.indicator_observations, t.countries)
+    codes = resolve_country_names(staged.gcp.select("country_name"), country_lookup(t.countries),
+                                  t.country_aliases)
+    mart = marts.country_year_mart(staged, t.country_emissions, t.source_emissions,
+                                   t.source_ownership, gas, codes)
+    return _publish_mart(mart, workspace(spark, "mart", "country_year_mart_resolved"), staged.gcp)
+
+
 def current_facilities(spark: SparkSession, folder: str) -> DataFrame:
     return current_facility_rows(RawTables(spark, folder).source_emissions)

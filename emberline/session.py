@@ -71,6 +71,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[app]
 
 
+def persistent_state(spark: SparkSession, *parts: str) -> str:
+    """Path of a table that later runs go on with, whichever application they belong to."""
+    return os.path.join(checkpoint_root(spark), "emberline", "state", *parts)
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
     """Path of a table or state folder that belongs to this application run."""
     app = spark.sparkContext.applicationId

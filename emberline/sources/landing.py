@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,10 +27,12 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from emberline.functions.columns import (
     DECIMAL_PATTERN, INTEGER_PATTERN, clean_text, finite_decimal, sanitize_header,
 )
+from emberline.session import checkpoint_root
 
 SECTORS = ["agriculture", "buildings", "power", "transportation", "waste"]
 VERSION_TAG = "_v5_6_0"
-MAX_BYTES = 524_288_000
+RECORDS_PER_PIECE = 10_000
+UNREADABLE = -1
 # File-kind endings of a sector file stem, tested in this order.
 KIND_ENDINGS = [
     ("emissions_sources_confidence", "confidence"),
@@ -77,9 +81,12 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def file_manifest(files: DataFrame, version_tag: str = VERSION_TAG, max_bytes: int = MAX_BYTES,
+def file_manifest(files: DataFrame, version_tag: str = VERSION_TAG, max_bytes: int | None = None,
                   sectors: list[str] = SECTORS) -> DataFrame:
-    """Classify every landed file into a raw target table or a skip reason."""
+    """Classify every landed file into a raw target table or a skip reason.
+
+    Files over ``max_bytes`` are skipped as too large; by default none are.
+    """
     pattern = r"^landing/climate_trace/(" + "|".join(sectors) + r")/([^/]+)\.csv$"
     sector = F.regexp_extract("path", pattern, 1)
     name = F.regexp_extract("path", pattern, 2)
@@ -101,8 +108,9 @@ def file_manifest(files: DataFrame, version_tag: str = VERSION_TAG, max_bytes: i
         "target_table",
         F.when(F.col("kind").isNotNull(), F.concat(F.lit("ct_"), "sector", F.lit("_"), "kind")),
     )
+    fits = F.lit(True) if max_bytes is None else F.col("size_bytes") <= max_bytes
     status = (
-        F.when(F.col("kind").isNotNull() & (F.col("size_bytes") <= max_bytes), "load")
+        F.when(F.col("kind").isNotNull() & fits, "load")
         .when(F.col("kind").isNotNull(), "too_large")
         .when(is_sector_file, "unrecognized")
         .otherwise("outside")
@@ -112,36 +120,50 @@ def file_manifest(files: DataFrame, version_tag: str = VERSION_TAG, max_bytes: i
     )
 
 
+def _numbered_records(text: str, skip_lines: int):
+    """(record number, fields) of every record that isn't blank."""
+    for _ in range(skip_lines):
+        text = text.partition("\n")[2]
+    number = 0
+    try:
+        for record in csv.reader(io.StringIO(text, newline="")):
+            if record:
+                yield number, record
+                number += 1
+    except csv.Error as error:
+        yield UNREADABLE, [str(error)]
+
+
 def _split_records(skip_lines: int, header_only: bool):
     def run(batches):
+        csv.field_size_limit(sys.maxsize)
         for pdf in batches:
-            paths, numbers, fields = [], [], []
             for path, content in zip(pdf["path"], pdf["content"]):
-                text = content or ""
-                for _ in range(skip_lines):
-                    cut = text.find("\n")
-                    text = "" if cut < 0 else text[cut + 1:]
-                n = 0
-                for record in csv.reader(io.StringIO(text, newline="")):
-                    if not record:
-                        continue
-                    paths.append(path)
-                    numbers.append(n)
-                    fields.append(record)
-                    n += 1
-                    if header_only:
-                        break
-            yield pd.DataFrame({"path": paths, "record_no": numbers, "fields": fields})
+                records = _numbered_records(content or "", skip_lines)
+                piece = list(islice(records, 1 if header_only else RECORDS_PER_PIECE))
+                while piece:
+                    yield pd.DataFrame({"path": path, "record_no": [n for n, _ in piece],
+                                        "fields": [fields for _, fields in piece]})
+                    piece = [] if header_only else list(islice(records, RECORDS_PER_PIECE))
     return run
 
 
 def csv_records(files: DataFrame, skip_lines: int = 0, header_only: bool = False) -> DataFrame:
-    """Split each file's content into CSV records: (path, record_no, fields)."""
+    """Split each file's content into CSV records: (path, record_no, fields).
+
+    Where a file can't be read on, one last record numbered ``UNREADABLE`` holds
+    the reason.
+    """
     return files.select("path", "content").mapInPandas(
         _split_records(skip_lines, header_only), RECORDS_SCHEMA
     )
 
 
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _field(fields, header, name: str):
     """The field under header ``name`` (first occurrence), or NULL when absent."""
     pos = F.array_position(header, F.lit(name))
@@ -178,7 +200,7 @@ def column_type(name: str, kind: str | None) -> str:
 
 def file_headers(files: DataFrame) -> DataFrame:
     """(path, header) with sanitised header names, from the first record of each file."""
-    first = csv_records(files, header_only=True)
+    first = csv_records(files, header_only=True).filter(F.col("record_no") == 0)
     return first.select("path", F.transform("fields", sanitize_header).alias("header"))
 
 
@@ -201,8 +223,8 @@ def header_columns(headers: DataFrame, manifest: DataFrame) -> dict[str, list[st
 
 def typed_rows(files: DataFrame, headers: DataFrame, columns: list[str], kind: str) -> DataFrame:
     """Data records of the files as typed columns, plus ``_path`` and ``_failed``."""
-    records = csv_records(files).filter(F.col("record_no") > 0)
-    data = records.join(headers, "path")
+    records = csv_records(files).filter(F.col("record_no") != 0)
+    data = records.join(headers, "path", "left")
     exprs, failures = [], []
     for c in columns:
         raw = _missing_to_null(_field(F.col("fields"), F.col("header"), c))
@@ -211,7 +233,8 @@ def typed_rows(files: DataFrame, headers: DataFrame, columns: list[str], kind: s
         failures.append(F.when(failed, F.lit(c)))
     return data.select(
         F.col("path").alias("_path"), *exprs,
-        F.array_compact(F.array(*failures)).alias("_failed"),
+        F.when(F.col("record_no") == UNREADABLE, F.array(F.lit("*")))
+        .otherwise(F.array_compact(F.array(*failures))).alias("_failed"),
     )
 
 
@@ -226,7 +249,8 @@ def load_landed_tables(files: DataFrame, manifest: DataFrame, table_path, stagin
     spark = files.sparkSession
     loadable = manifest.filter(F.col("status") == "load")
     todo = files.join(loadable.select("path", "target_table", "kind", "file_name"), "path")
-    headers = file_headers(todo)
+    checkpoint_root(spark)
+    headers = file_headers(todo).checkpoint()
     columns = header_columns(headers, loadable)
     kinds = {r["target_table"]: r["kind"] for r in loadable.select("target_table", "kind").distinct().collect()}
     reports, quarantines = [], []
@@ -238,12 +262,12 @@ def load_landed_tables(files: DataFrame, manifest: DataFrame, table_path, stagin
         staged = spark.read.parquet(staging_path(table))
         per_file = staged.groupBy("_path").agg(
             F.count(F.lit(1)).alias("_rows"),
-            F.array_distinct(F.flatten(F.collect_list("_failed"))).alias("_failed_columns"),
+            F.array_distinct(F.flatten(F.collect_set("_failed"))).alias("_failed_columns"),
         )
         bad = per_file.filter(F.size("_failed_columns") > 0).select("_path")
         names = tfiles.select(F.col("path").alias("_path"), F.col("file_name").alias("_source_file"))
         good = staged.join(bad, "_path", "left_anti").join(names, "_path")
-        good.select(*cols, "_source_file").write.mode("overwrite").parquet(table_path(table))
+        good.select(*map(quoted, cols), "_source_file").write.mode("overwrite").parquet(table_path(table))
         file_rows = tfiles.select("path", "target_table", "file_name").join(
             per_file, tfiles.path == per_file._path, "left"
         )

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` over the table at ``path`` and return the table as read back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` over the table at ``path`` and return the table as read back.
+
+    Partitions that ``df`` lacks go too, whatever the session's overwrite mode.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -27,10 +30,3 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Dat
         .parquet(path)
     )
     return df.sparkSession.read.parquet(path)
-
-
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

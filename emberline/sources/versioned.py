@@ -1,10 +1,9 @@
-"""A Parquet table kept as numbered snapshots, merged by key.
+"""A Parquet table kept as numbered snapshots, merged by key from input files.
 
-Each merge writes a complete new snapshot folder and is committed by Spark's
-``_SUCCESS`` marker, so a merge that stops half-way leaves an uncommitted
-folder that readers ignore, and the previous snapshot stays current. Each
-snapshot name carries the label of the last batch merged into it, so a
-restarted load skips batches that are already in.
+Each merge writes a new snapshot folder with the merged rows and the list of
+input files that they came from. Spark's ``_SUCCESS`` marker of the rows commits
+it, so a merge that stops half-way leaves a folder that readers ignore, and the
+next run merges the same files again.
 """
 
 from __future__ import annotations
@@ -13,10 +12,12 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.operators.dedupe import latest_per_key
 
-_SNAPSHOT = re.compile(r"^v(\d{6})-(.+)-[0-9a-f]{8}$")
+_SNAPSHOT = re.compile(r"^v(\d{6,})-[0-9a-f]{8}$")
+FILE_IDENTITY = ["file_path", "file_size", "file_modification_time"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,42 +26,42 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_snapshots(spark: SparkSession, table_path: str) -> list[tuple[int, str, str]]:
-    """(number, batch label, path) of every committed snapshot, oldest first."""
+def committed_snapshots(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    """(number, path) of every committed snapshot, oldest first."""
     fs, root, jvm = _fs(spark, table_path)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        m = _SNAPSHOT.match(name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(m.group(1)), m.group(2), status.getPath().toString()))
+        m = _SNAPSHOT.match(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "rows/_SUCCESS")):
+            out.append((int(m.group(1)), status.getPath().toString()))
     return sorted(out)
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    snaps = committed_snapshots(spark, table_path)
-    return spark.read.parquet(snaps[-1][2]) if snaps else None
+def merge_new_files(spark: SparkSession, table_path: str, source: DataFrame, rows: DataFrame,
+                    key: list[str], order: list[str]) -> DataFrame:
+    """Merge the rows of files not yet merged, keeping the greatest row per key by ``order``.
 
-
-def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: list[str],
-                 order: list[str], label: str) -> DataFrame:
-    """Merge ``batch`` into the table, keeping the greatest row per key by ``order``.
-
-    The merge rule is idempotent and order-independent, so replaying a batch
-    or the whole input changes nothing.
+    ``rows`` derives from ``source``, a file scan, and carries its ``_metadata``
+    columns named in ``FILE_IDENTITY``. The rule doesn't depend on the order in
+    which rows arrive, so a file merged twice changes nothing.
     """
-    snaps = committed_snapshots(spark, table_path)
-    rows = batch
-    if snaps:
-        rows = spark.read.parquet(snaps[-1][2]).unionByName(batch.select(*spark.read.parquet(snaps[-1][2]).columns))
-    merged = latest_per_key(rows, key, order)
-    number = snaps[-1][0] + 1 if snaps else 1
-    path = f"{table_path.rstrip('/')}/v{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def merged_labels(spark: SparkSession, table_path: str) -> set[str]:
-    return {label for _, label, _ in committed_snapshots(spark, table_path)}
+    columns = [c for c in rows.columns if c not in FILE_IDENTITY]
+    snapshots = committed_snapshots(spark, table_path)
+    files = source.select(*(F.col(f"_metadata.{c}").alias(c) for c in FILE_IDENTITY)).distinct()
+    batch = rows
+    if snapshots:
+        last = snapshots[-1][1]
+        done = spark.read.parquet(f"{last}/files")
+        fresh = files.join(done, FILE_IDENTITY, "left_anti")
+        current = spark.read.parquet(f"{last}/rows")
+        if not fresh.head(1):
+            return current
+        batch = rows.join(fresh, FILE_IDENTITY, "left_semi").select(*columns).unionByName(current)
+        files = done.unionByName(fresh)
+    number = snapshots[-1][0] + 1 if snapshots else 1
+    path = f"{table_path.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+    files.write.parquet(f"{path}/files")
+    latest_per_key(batch.select(*columns), key, order).write.parquet(f"{path}/rows")
+    return spark.read.parquet(f"{path}/rows")
