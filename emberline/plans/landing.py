@@ -48,3 +48,41 @@ def gcp_csv_load(spark: SparkSession, folder: str) -> DataFrame:
         F.col("path").endswith(NATIONAL_SHEET_SUFFIX)
     )
     return replace_table(landing.wide_sheet_rows(files), workspace(spark, "raw", "gcp_emissions"))
+
+
+PUBLISHED_COLUMNS = {"iso3_country": "string", "gas": "string", "start_time": "timestamp_ntz",
+                     "emissions_quantity": "double", "source_id": "bigint", "_source_file": "string"}
+
+
+def publish_landed_emissions(spark: SparkSession, folder: str, max_null_rate: float = 0.05) -> DataFrame:
+    """Load landed files and publish annual facility emissions from the tables that pass a gate.
+
+    A facility table passes when at most ``max_null_rate`` of its quantities are
+    missing and none is negative; all are judged before any is published. The
+    gate's figures are kept in a table of their own.
+    """
+    loaded = climate_trace_landing_load(spark, folder).filter(F.col("target_table").endswith("_sources"))
+    names = sorted(row[0] for row in loaded.select("target_table").distinct().collect())
+    rows = spark.createDataFrame([], "target_table string, " + ", ".join(
+        f"{name} {kind}" for name, kind in PUBLISHED_COLUMNS.items()))
+    for name in names:
+        table = spark.read.parquet(workspace(spark, "raw", name))
+        rows = rows.unionByName(table.select(F.lit(name).alias("target_table"), *(
+            (F.col(c) if c in table.columns else F.lit(None)).cast(kind).alias(c)
+            for c, kind in PUBLISHED_COLUMNS.items())))
+    quantity = F.col("emissions_quantity")
+    gate = rows.groupBy("target_table").agg(
+        F.avg(quantity.isNull().cast("int")).alias("null_rate"), F.count_if(quantity < 0).alias("negatives"),
+    ).withColumn("passed", (F.col("null_rate") <= max_null_rate) & (F.col("negatives") == 0))
+    gate = replace_table(gate, workspace(spark, "published", "_gate"))
+    complete = rows.join(gate.filter("passed").select("target_table"), "target_table").dropna(
+        subset=["iso3_country", "gas", "start_time", "emissions_quantity"])
+    published = complete.groupBy(
+        "iso3_country", F.regexp_extract("target_table", "^ct_(.*)_sources$", 1).alias("sector"), "gas",
+        F.year("start_time").alias("emission_year"),
+    ).agg(F.count_distinct("source_id").alias("facilities"), F.sum("emissions_quantity").alias("tonnes"),
+          F.count_distinct("_source_file").alias("source_files"))
+    if published.isEmpty():
+        return published
+    written = replace_table(published, workspace(spark, "published", "facility_emissions"), ["emission_year"])
+    return written.select(published.columns)
