@@ -149,7 +149,7 @@ f AS (SELECT iso3_country, sector, gas, year(start_time) AS y, month(start_time)
       FROM ({CURRENT_FACILITY_ROWS_SQL}) WHERE emissions_quantity >= 0),
 t AS (SELECT iso3_country, sector, gas, y, sum(q) AS total FROM f GROUP BY ALL HAVING sum(q) > 0),
 p AS (SELECT iso3_country, sector, gas, y, m, sum(q) AS q FROM f GROUP BY ALL)
-SELECT iso3_country, sector, gas, make_timestamp(y, n, 1, 0, 0, 0) AS month, annual AS annual_tonnes,
+SELECT iso3_country, sector, gas, make_date(y, n, 1) AS month, annual AS annual_tonnes,
        coalesce(q, 0) / total AS month_share, annual * coalesce(q, 0) / total AS monthly_tonnes
 FROM a JOIN t USING (iso3_country, sector, gas, y) CROSS JOIN range(1, 13) r(n)
 LEFT JOIN p ON p.iso3_country = a.iso3_country AND p.sector = a.sector AND p.gas = a.gas AND p.y = a.y AND p.m = n
