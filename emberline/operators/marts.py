@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import year_of
-from emberline.operators import staging
 from emberline.operators.dedupe import current_facility_rows, dedupe_country_emissions
 from emberline.sources.indicators import (
     country_lookup,
