@@ -29,4 +29,4 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Dat
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
