@@ -17,6 +17,7 @@ from __future__ import annotations
 import csv
 import io
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
 import pandas as pd
@@ -28,10 +29,12 @@ from emberline.functions.columns import (
     DECIMAL_PATTERN, INTEGER_PATTERN, clean_text, finite_decimal, sanitize_header,
 )
 from emberline.session import checkpoint_root
+from emberline.sources.sinks import replace_table
 
 SECTORS = ["agriculture", "buildings", "power", "transportation", "waste"]
 VERSION_TAG = "_v5_6_0"
 RECORDS_PER_PIECE = 10_000
+TABLES_AT_ONCE = 6
 UNREADABLE = -1
 # File-kind endings of a sector file stem, tested in this order.
 KIND_ENDINGS = [
@@ -238,58 +241,61 @@ def typed_rows(files: DataFrame, headers: DataFrame, columns: list[str], kind: s
     )
 
 
+def load_table(files: DataFrame, headers: DataFrame, columns: list[str], kind: str,
+               path: str, staging: str) -> DataFrame:
+    """Load the files of one raw table and return how each fared.
+
+    Rows go to ``staging`` first, each with the columns that failed, and from there
+    to the table at ``path`` where nothing in their file failed. Returns one row per
+    file with ``target_table``, ``file_name``, ``path``, ``_rows`` and ``_failed_columns``.
+    """
+    staged = replace_table(typed_rows(files, headers, columns, kind), staging)
+    per_file = staged.groupBy("_path").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.array_distinct(F.flatten(F.collect_set("_failed"))).alias("_failed_columns"),
+    )
+    bad = per_file.filter(F.size("_failed_columns") > 0).select("_path")
+    names = files.select(F.col("path").alias("_path"), F.col("file_name").alias("_source_file"))
+    good = staged.join(bad, "_path", "left_anti").join(names, "_path")
+    replace_table(good.select(*map(quoted, columns), "_source_file"), path)
+    return files.select("target_table", "file_name", "path").join(
+        per_file.withColumnRenamed("_path", "path"), "path", "left")
+
+
 def load_landed_tables(files: DataFrame, manifest: DataFrame, table_path, staging_path):
     """Load every loadable file into its raw table; quarantine failing files whole.
 
-    ``table_path(name)`` and ``staging_path(name)`` give storage folders. Each
-    table is first written with per-row failure lists to a staging folder
-    (one parse per file), then the raw table is written from the staging
-    rows of the files without failures. Returns (report, quarantine).
+    ``table_path(name)`` and ``staging_path(name)`` give storage folders. The
+    files are first sorted into one folder per table, so that each is read for
+    its own table only; a few tables load side by side. Returns (report, quarantine).
     """
     spark = files.sparkSession
     loadable = manifest.filter(F.col("status") == "load")
-    todo = files.join(loadable.select("path", "target_table", "kind", "file_name"), "path")
     checkpoint_root(spark)
+    todo = replace_table(
+        files.select("path", "content").join(loadable.select("path", "target_table", "kind", "file_name"), "path"),
+        staging_path("_files"), ["target_table"])
     headers = file_headers(todo).checkpoint()
     columns = header_columns(headers, loadable)
     kinds = {r["target_table"]: r["kind"] for r in loadable.select("target_table", "kind").distinct().collect()}
-    reports, quarantines = [], []
-    for table in sorted(kinds):
-        tfiles = todo.filter(F.col("target_table") == table)
-        cols = columns.get(table, [])
-        staged_rows = typed_rows(tfiles, headers, cols, kinds[table])
-        staged_rows.write.mode("overwrite").parquet(staging_path(table))
-        staged = spark.read.parquet(staging_path(table))
-        per_file = staged.groupBy("_path").agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.array_distinct(F.flatten(F.collect_set("_failed"))).alias("_failed_columns"),
-        )
-        bad = per_file.filter(F.size("_failed_columns") > 0).select("_path")
-        names = tfiles.select(F.col("path").alias("_path"), F.col("file_name").alias("_source_file"))
-        good = staged.join(bad, "_path", "left_anti").join(names, "_path")
-        good.select(*map(quoted, cols), "_source_file").write.mode("overwrite").parquet(table_path(table))
-        file_rows = tfiles.select("path", "target_table", "file_name").join(
-            per_file, tfiles.path == per_file._path, "left"
-        )
-        quarantined = F.coalesce(F.size("_failed_columns"), F.lit(0)) > 0
-        reports.append(file_rows.select(
-            "target_table", F.col("file_name").alias("source_file"), "path",
-            F.when(quarantined, F.lit(0)).otherwise(F.coalesce("_rows", F.lit(0))).cast("bigint")
-            .alias("rows_loaded"),
-            F.when(quarantined, "quarantined").otherwise("loaded").alias("status"),
-        ))
-        quarantines.append(file_rows.filter(quarantined).select(
-            "target_table", "path", F.col("_failed_columns").alias("failed_columns")
-        ))
-    empty = spark.createDataFrame([], "target_table string, source_file string, path string, "
-                                      "rows_loaded bigint, status string")
-    report = empty
-    for r in reports:
-        report = report.unionByName(r)
-    quarantine = spark.createDataFrame([], "target_table string, path string, failed_columns array<string>")
-    for q in quarantines:
-        quarantine = quarantine.unionByName(q)
-    return report, quarantine
+
+    def load(table: str) -> DataFrame:
+        return load_table(todo.filter(F.col("target_table") == table), headers, columns.get(table, []),
+                          kinds[table], table_path(table), staging_path(table))
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        loaded = list(pool.map(load, sorted(kinds)))
+    results = spark.createDataFrame([], "path string, target_table string, file_name string, _rows bigint, "
+                                        "_failed_columns array<string>")
+    for result in loaded:
+        results = results.unionByName(result)
+    failed = F.coalesce(F.size("_failed_columns"), F.lit(0)) > 0
+    report = results.select(
+        "target_table", F.col("file_name").alias("source_file"), "path",
+        F.when(failed, F.lit(0)).otherwise(F.coalesce("_rows", F.lit(0))).cast("bigint").alias("rows_loaded"),
+        F.when(failed, "quarantined").otherwise("loaded").alias("status"),
+    )
+    return report, results.filter(failed).select("target_table", "path", F.col("_failed_columns").alias("failed_columns"))
 
 
 def wide_sheet_rows(files: DataFrame) -> DataFrame:
