@@ -29,16 +29,11 @@ def _all_rows():
 def top_emitters(mart: DataFrame, n: int = 10) -> DataFrame:
     """The n largest totals of the latest year with a total (matched countries)."""
     b = matched_countries(mart).filter(F.col(TOTAL).isNotNull())
-    latest = b.groupBy().agg(F.max("emission_year").alias("emission_year"))
-    top = (
-        b.join(latest, "emission_year")
-        .orderBy(F.col(TOTAL).desc(), F.col("country_name").asc())
-        .limit(n)
-    )
-    w = Window.orderBy(F.col(TOTAL).desc(), F.col("country_name").asc())
-    return top.select(
-        F.row_number().over(w).alias("position"), "country_name", "iso3", "emission_year", TOTAL
-    )
+    order = [F.col("emission_year").desc(), F.col(TOTAL).desc(), F.col("country_name").asc()]
+    top = b.orderBy(*order).limit(n).withColumn("latest", F.max("emission_year").over(_all_rows()))
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order))).filter(
+        F.col("emission_year") == F.col("latest")
+    ).select("position", "country_name", "iso3", "emission_year", TOTAL)
 
 
 def per_capita_rank_shift(mart: DataFrame) -> DataFrame:
