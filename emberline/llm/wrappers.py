@@ -1,11 +1,12 @@
 """Extract the main text of web pages with wrappers inferred per host.
 
-Pages of one host come from a few templates. Each page becomes a stream of tags
-and text slots; repeated neighbours fold into one repeated group, and streams of
-the same host are aligned one after the other, what only some of them have
-becoming optional. The result is a union-free regular expression, the wrapper.
-It says which regions the host's pages have, and the text that its slots hold
-says which of them carries the article.
+Pages of one host come from a few templates. Each page becomes a stream of text
+tokens, a hash of the text and of the elements around it. Texts that most pages
+of the host have at the same place stay as they are; the others differ from page
+to page and become slots. Aligning the streams of a host one after the other
+gives its wrapper, a union-free regular expression in which what only some pages
+have is optional. What a page shares with its wrapper belongs to the template;
+the slots hold the article.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -44,15 +45,21 @@ CLOSED_BY = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "t
 PARAGRAPH_ENDS = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header "
                            "hr main nav ol p pre section table ul".split())
 LONGEST_UNIT = 24
+SLOT = "#"
+# Fewest different pages that tell a template's text from one that two articles share.
+LEAST_PAGES = 3
+# With less of its text in slots, a page is an edited copy of others, and no template.
+LEAST_OWN = 0.2
+# A token has its place in the upper bits and its text in these.
+TEXT_BITS = 44
 
 
 class PageReader(HTMLParser):
-    """Reads a page as text blocks with their place, and as a stream of tags and text slots."""
+    """Reads a page as text blocks with their place."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool]] = []
-        self.stream: list[str] = []
         self.blocks: list[tuple[str, str]] = []
         self.text: list[str] = []
 
@@ -63,7 +70,6 @@ class PageReader(HTMLParser):
         words = " ".join("".join(self.text).split())
         if words:
             self.blocks.append((self.place(), words))
-            self.stream.append("#")
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -75,21 +81,16 @@ class PageReader(HTMLParser):
             return
         given = {name: (value or "").lower() for name, value in attrs}
         words = re.findall(r"[a-z]+", f"{given.get('class', '')} {given.get('id', '')}")
+        # Long numbers in names, as in post-1234, differ from page to page.
+        classes = re.sub(r"\d{3,}|/", "", f"{given.get('class', '')} {given.get('id', '')}").split()
         hidden = tag in OUTSIDE or not OUTSIDE_WORDS.isdisjoint(words) or "hidden" in given
-        name = "role=main" if given.get("role") == "main" else ".".join([tag, *sorted(set(words))])
+        name = "role=main" if given.get("role") == "main" else ".".join([tag, *sorted(set(classes))])
         self.open.append((tag, name, hidden or bool(self.open and self.open[-1][2])))
-        if not hidden:
-            self.stream.append(f"<{name}>")
 
     def close_implied(self, tag: str) -> None:
         ends = CLOSED_BY.get(tag, set()) | ({"p"} if tag in PARAGRAPH_ENDS else set())
         while self.open and self.open[-1][0] in ends:
-            self.close_top()
-
-    def close_top(self) -> None:
-        _, name, hidden = self.open.pop()
-        if not hidden:
-            self.stream.append(f"</{name}>")
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -97,8 +98,8 @@ class PageReader(HTMLParser):
         self.end_block()
         if any(tag == name for name, _, _ in self.open):
             while self.open[-1][0] != tag:
-                self.close_top()
-            self.close_top()
+                self.open.pop()
+            self.open.pop()
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
@@ -113,6 +114,19 @@ def read_page(html: str | None) -> PageReader:
     return reader
 
 
+def hashed(value: str, bits: int) -> int:
+    return int.from_bytes(blake2b(value.encode("utf-8", "replace"), digest_size=8).digest()) >> (64 - bits)
+
+
+def place_token(place: str) -> int:
+    return hashed(place, 63 - TEXT_BITS) << TEXT_BITS
+
+
+def text_tokens(blocks: list[tuple[str, str]]) -> list[int]:
+    """One number for each block, from its place and text."""
+    return [place_token(place) | hashed(f"{place} {text}", TEXT_BITS) for place, text in blocks]
+
+
 def fold(items: list) -> list:
     """Turn neighbours that repeat into one repeated group, short units first."""
     for unit in range(1, LONGEST_UNIT + 1):
@@ -152,77 +166,130 @@ def frozen(items: list) -> list:
     return [tuple(frozen(item)) if isinstance(item, list) else item for item in items]
 
 
-def regions(wrapper: list) -> set[str]:
-    """Names of the elements that a wrapper holds."""
-    found = set()
+def leaves(wrapper: list) -> list[str]:
+    """The texts and slots of a wrapper in page order, without its groups."""
+    found = []
     for item in wrapper:
-        if isinstance(item, tuple):
-            found |= regions(list(item[1:]))
-        elif item[0] == "<" and item[1] != "/":
-            found.add(item[1:-1])
+        found += leaves(list(item[1:])) if isinstance(item, tuple) else [item]
     return found
 
 
+def page_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of every page, and a hash of its texts by which copies are told."""
+    for batch in slices(batches, "html"):
+        pages = [read_page(html).blocks for html in batch.column("html").to_pylist()]
+        marks = [hashed("\n".join(text for _, text in blocks), 63) for blocks in pages]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), pa.array(marks, pa.int64()),
+             pa.array([text_tokens(blocks) for blocks in pages], pa.list_(pa.int64())),
+             pa.array([list({place_token(place) for place, _ in blocks}) for blocks in pages], pa.list_(pa.int64()))],
+            names=["host", "mark", "tokens", "places"])
+
+
+def shared_tokens(streams: DataFrame) -> DataFrame:
+    """Per ``host``, the texts that more than half of the pages with their place have there.
+
+    Copies of a page count once. ``fixed`` holds the texts on ``LEAST_PAGES`` pages or more.
+    """
+    pages = streams.dropDuplicates(["host", "mark"])
+    counts = (pages.select("host", F.explode(F.concat(F.array_distinct("tokens"), "places")).alias("token"))
+              .groupBy("host", "token").agg(F.count("*").alias("n")))
+    place = F.shiftright("token", TEXT_BITS)
+    is_place = F.col("token") == F.shiftleft(place, TEXT_BITS)
+    places = counts.where(is_place).select("host", place.alias("place"), F.col("n").alias("pages"))
+    texts = counts.where(~is_place & (F.col("n") > 1)).withColumn("place", place)
+    often = texts.join(places, ["host", "place"]).where("2 * n > pages")
+    return often.groupBy("host").agg(
+        F.collect_list("token").alias("shared"),
+        F.collect_list(F.when(F.col("n") >= LEAST_PAGES, F.col("token"))).alias("fixed"))
+
+
+def page_expression(tokens: list[int], shared: set[int]) -> list:
+    """A page's shared texts in order, with one slot for all that lies between two of them."""
+    items = [str(token) if token in shared else SLOT for token in tokens]
+    return fold([item for k, item in enumerate(items) if item != SLOT or k == 0 or items[k - 1] != SLOT])
+
+
 def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host, the wrapper of this partition's pages and the characters in each region."""
+    """Per host, the wrapper of this partition's pages."""
     wrappers: dict[str, list] = {}
     seen: set[tuple[str, int]] = set()
-    held: Counter = Counter()
-    for batch in slices(batches, "html"):
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            page = read_page(html)
-            stream = fold(page.stream)
+    for batch in batches:
+        for host, tokens, shared in zip(*(batch.column(name).to_pylist() for name in ("host", "tokens", "shared")),
+                                        strict=True):
+            stream = page_expression(tokens, set(shared))
             key = host, hash(tuple(stream))
             if key not in seen:
                 seen.add(key)
                 wrappers[host] = align(wrappers[host], stream) if host in wrappers else stream
-            for place, text in page.blocks:
-                held[host, place.rpartition("/")[0]] += len(text)
-    rows = [(host, "wrapper", json.dumps(wrapper), 0) for host, wrapper in wrappers.items()]
-    rows += [(host, "region", place, chars) for (host, place), chars in held.items()]
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)],
-                                         names=["host", "kind", "value", "chars"])
+    if wrappers:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(wrappers), pa.array([json.dumps(wrapper) for wrapper in wrappers.values()])],
+            names=["host", "wrapper"])
 
 
 def merge_host(parts: pd.DataFrame) -> pd.DataFrame:
-    """Align the partial wrappers of one host and rank the regions that can hold an article."""
+    """Align the partial wrappers of one host."""
     wrapper: list | None = None
-    for value in sorted(parts.value[parts.kind == "wrapper"]):
+    for value in sorted(parts.wrapper):
         part = frozen(json.loads(value))
         wrapper = part if wrapper is None else align(wrapper, part)
-    named = [name for name in ARTICLES
-             if any(region.split(".")[0] == name for region in regions(wrapper or []))]
-    places = parts[parts.kind == "region"].sort_values(["chars", "value"], ascending=[False, True])
-    return pd.DataFrame({"host": [parts.host.iloc[0]], "wrapper": [json.dumps(wrapper)],
-                         "articles": [named], "places": [places.value.tolist()]})
+    return pd.DataFrame({"host": [parts.host.iloc[0]], "wrapper": [json.dumps(wrapper)]})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per ``host``, learnt from all of its pages.
+    """One wrapper per ``host`` whose pages share texts, learnt from all of them.
 
-    Returns ``host``, ``wrapper`` (the expression as JSON), ``articles`` (article
-    elements that its pages have) and ``places`` (other regions, by the text in them).
+    Returns ``host``, ``wrapper`` (the expression as JSON) and ``fixed`` (the texts
+    in it that enough pages have to be left out).
     """
-    parts = pages.select("host", "html").mapInArrow(learn, "host string, kind string, value string, chars bigint")
-    return (parts.groupBy("host", "kind", "value").agg(F.sum("chars").alias("chars"))
-            .groupBy("host").applyInPandas(
-                merge_host, "host string, wrapper string, articles array<string>, places array<string>"))
-
-
-def main_text(html: str | None, articles: list[str], places: list[str]) -> str:
-    """The blocks of a page that lie in its host's first region that the page has."""
+    spark = pages.sparkSession
+    folder = workspace(spark, "wrappers", uuid.uuid4().hex)
+    pages.where("host IS NOT NULL AND host != ''").select("host", "html").mapInArrow(
+        page_streams, "host string, mark bigint, tokens array<bigint>, places array<bigint>"
+    ).write.parquet(f"{folder}/streams")
+    streams = spark.read.parquet(f"{folder}/streams")
+    shared_tokens(streams).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    parts = (streams.join(shared, "host").select("host", "tokens", "shared")
+             .mapInArrow(learn, "host string, wrapper string").distinct())
+    return (parts.groupBy("host").applyInPandas(merge_host, "host string, wrapper string")
+            .join(shared.select("host", "fixed"), "host"))
+
+
+def template_blocks(blocks: list[tuple[str, str]], wrapper: list[str]) -> dict[int, int]:
+    """Numbers of the blocks that a page shares with its host's wrapper, with their tokens."""
+    texts = [item for item in wrapper if item != SLOT]
+    known = set(texts)
+    page = [(k, str(token)) for k, token in enumerate(text_tokens(blocks)) if str(token) in known] if known else []
+    matcher = SequenceMatcher(None, texts, [token for _, token in page], autojunk=False)
+    return {page[k][0]: int(page[k][1]) for _, at, size in matcher.get_matching_blocks() for k in range(at, at + size)}
+
+
+def main_text(html: str | None, wrapper: list[str], fixed: set[int]) -> str:
+    """The text of a page's article, without what belongs to the host's template."""
     blocks = read_page(html).blocks
-    for name in articles:
-        inside = [text for place, text in blocks
-                  if any(part.split(".")[0] == name for part in place.split("/"))]
-        if inside:
-            return " ".join(inside)
-    for region in places:
-        inside = [text for place, text in blocks if f"{place}/".startswith(f"{region}/")]
-        if inside:
-            return " ".join(inside)
-    return " ".join(text for _, text in blocks)
+    template = template_blocks(blocks, wrapper)
+    inside = list(range(len(blocks)))
+    for name in ARTICLES:
+        named = [k for k in inside if any(part.split(".")[0] == name for part in blocks[k][0].split("/"))]
+        if named:
+            inside = named
+            break
+    own = [k for k in inside if template.get(k) not in fixed]
+    if sum(len(blocks[k][1]) for k in own) < LEAST_OWN * sum(len(blocks[k][1]) for k in inside):
+        own = inside
+    return " ".join(blocks[k][1] for k in own)
+
+
+def main_texts(pages: list[str | None], wrappers: list[str | None], fixed: list[list[int] | None]) -> list[tuple[str]]:
+    read: dict[str | None, tuple[list[str], set[int]]] = {None: ([], set())}
+    out = []
+    for html, wrapper, tokens in zip(pages, wrappers, fixed, strict=True):
+        if wrapper not in read:
+            read[wrapper] = leaves(frozen(json.loads(wrapper))), set(tokens)
+        out.append((main_text(html, *read[wrapper]),))
+    return out
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -231,12 +298,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments are left out. Character references are decoded, white
     space within a block becomes one space, and blocks are joined by one space.
-    A NULL or empty page gives an empty text. Pages without a host share a wrapper.
+    So are texts that most of the host's pages have at the same place, whatever
+    their elements are called. A NULL or empty page gives an empty text. Pages
+    without a host have no wrapper.
     """
     located = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), "html")
     table = workspace(pages.sparkSession, "wrappers", uuid.uuid4().hex)
     infer_wrappers(located).write.parquet(table)
-    known = pages.sparkSession.read.parquet(table).select("host", "articles", "places")
-    read = map_rows(located.join(known, "host", "left"), "html", lambda *rows: [
-        (main_text(*row),) for row in zip(*rows, strict=True)], "text string", also=("articles", "places"))
+    known = pages.sparkSession.read.parquet(table)
+    read = map_rows(located.join(known, "host", "left"), "html", main_texts, "text string", also=("wrapper", "fixed"))
     return read.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

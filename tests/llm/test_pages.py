@@ -29,6 +29,26 @@ def test_main_texts(spark):
     assert wrappers.extract_text(frame.where("false")).count() == 0
 
 
+def texts_by_page(spark, pages: list[str], host: str = "a.example") -> list[str]:
+    """Main texts of the pages of one host, in order."""
+    rows = [(k, f"http://{host}/{k}", html) for k, html in enumerate(pages)]
+    found = wrappers.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [row.text for row in sorted(found, key=lambda row: row.page_id)]
+
+
+def test_template_texts_are_left_out(spark):
+    """Texts that a host repeats go, also from elements with neutral names inside the article."""
+    page = ("<body><article><div class='c7'><p>Home</p><p>Topics</p></div><h1>Title {0}</h1>{1}<p>Story {0} begins here</p>"
+            "<p>Yes.</p><p>It ends {0}</p><div class='c9'>Read our letter</div></article></body>")
+    notice = "<div class='c8'>We moved</div>"
+    pages = [page.format(k, notice if k % 3 == 0 else "").replace("<p>Yes.</p>", "<p>Yes.</p>" if k < 3 else "")
+             for k in range(9)]
+    assert texts_by_page(spark, pages) == [
+        f"Title {k} Story {k} begins here {'Yes. ' if k < 3 else ''}It ends {k}" for k in range(9)]
+    copies = ["<article><p>The same long story on each page</p><p>Its end</p></article>"] * 5
+    assert texts_by_page(spark, copies) == ["The same long story on each page Its end"] * 5
+
+
 def test_wrapper_generalises():
     first = wrappers.fold(["<ul>", "<li>", "#", "</li>", "<li>", "#", "</li>", "</ul>"])
     assert first == ["<ul>", ("+", "<li>", "#", "</li>"), "</ul>"]
