@@ -18,6 +18,8 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import takewhile
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -44,6 +46,8 @@ CLOSED_BY = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "t
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 PARAGRAPH_ENDS = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header "
                            "hr main nav ol p pre section table ul".split())
+# Elements that are part of a text and never the one around an article.
+TEXT_ELEMENTS = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 LONGEST_UNIT = 24
 SLOT = "#"
 # Fewest different pages that tell a template's text from one that two articles share.
@@ -54,22 +58,32 @@ LEAST_OWN = 0.2
 TEXT_BITS = 44
 
 
+class Block(NamedTuple):
+    """A text with the names of the elements around it, and the numbers of those that can hold an article."""
+
+    place: str
+    text: str
+    around: tuple[int, ...]
+
+
 class PageReader(HTMLParser):
     """Reads a page as text blocks with their place."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.open: list[tuple[str, str, bool, int]] = []
+        self.elements = 0
+        self.blocks: list[Block] = []
         self.text: list[str] = []
 
     def place(self) -> str:
-        return "/".join(name for _, name, _ in self.open)
+        return "/".join(element[1] for element in self.open)
 
     def end_block(self) -> None:
         words = " ".join("".join(self.text).split())
         if words:
-            self.blocks.append((self.place(), words))
+            around = takewhile(lambda element: element[0] not in TEXT_ELEMENTS, self.open)
+            self.blocks.append(Block(self.place(), words, tuple(element[3] for element in around)))
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,7 +99,8 @@ class PageReader(HTMLParser):
         classes = re.sub(r"\d{3,}|/", "", f"{given.get('class', '')} {given.get('id', '')}").split()
         hidden = tag in OUTSIDE or not OUTSIDE_WORDS.isdisjoint(words) or "hidden" in given
         name = "role=main" if given.get("role") == "main" else ".".join([tag, *sorted(set(classes))])
-        self.open.append((tag, name, hidden or bool(self.open and self.open[-1][2])))
+        self.elements += 1
+        self.open.append((tag, name, hidden or bool(self.open and self.open[-1][2]), self.elements))
 
     def close_implied(self, tag: str) -> None:
         ends = CLOSED_BY.get(tag, set()) | ({"p"} if tag in PARAGRAPH_ENDS else set())
@@ -96,7 +111,7 @@ class PageReader(HTMLParser):
         if tag in INLINE:
             return
         self.end_block()
-        if any(tag == name for name, _, _ in self.open):
+        if any(tag == element[0] for element in self.open):
             while self.open[-1][0] != tag:
                 self.open.pop()
             self.open.pop()
@@ -122,9 +137,9 @@ def place_token(place: str) -> int:
     return hashed(place, 63 - TEXT_BITS) << TEXT_BITS
 
 
-def text_tokens(blocks: list[tuple[str, str]]) -> list[int]:
+def text_tokens(blocks: list[Block]) -> list[int]:
     """One number for each block, from its place and text."""
-    return [place_token(place) | hashed(f"{place} {text}", TEXT_BITS) for place, text in blocks]
+    return [place_token(place) | hashed(f"{place} {text}", TEXT_BITS) for place, text, _ in blocks]
 
 
 def fold(items: list) -> list:
@@ -178,11 +193,11 @@ def page_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The tokens of every page, and a hash of its texts by which copies are told."""
     for batch in slices(batches, "html"):
         pages = [read_page(html).blocks for html in batch.column("html").to_pylist()]
-        marks = [hashed("\n".join(text for _, text in blocks), 63) for blocks in pages]
+        marks = [hashed("\n".join(block.text for block in blocks), 63) for blocks in pages]
         yield pa.RecordBatch.from_arrays(
             [batch.column("host"), pa.array(marks, pa.int64()),
              pa.array([text_tokens(blocks) for blocks in pages], pa.list_(pa.int64())),
-             pa.array([list({place_token(place) for place, _ in blocks}) for blocks in pages], pa.list_(pa.int64()))],
+             pa.array([list({place_token(block.place) for block in blocks}) for blocks in pages], pa.list_(pa.int64()))],
             names=["host", "mark", "tokens", "places"])
 
 
@@ -257,7 +272,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             .join(shared.select("host", "fixed"), "host"))
 
 
-def template_blocks(blocks: list[tuple[str, str]], wrapper: list[str]) -> dict[int, int]:
+def template_blocks(blocks: list[Block], wrapper: list[str]) -> dict[int, int]:
     """Numbers of the blocks that a page shares with its host's wrapper, with their tokens."""
     texts = [item for item in wrapper if item != SLOT]
     known = set(texts)
@@ -266,20 +281,29 @@ def template_blocks(blocks: list[tuple[str, str]], wrapper: list[str]) -> dict[i
     return {page[k][0]: int(page[k][1]) for _, at, size in matcher.get_matching_blocks() for k in range(at, at + size)}
 
 
+def article_blocks(blocks: list[Block], template: dict[int, int]) -> list[int]:
+    """Numbers of the blocks in a page's article element, or else in the smallest one around all its slots."""
+    for name in ARTICLES:
+        named = [k for k, block in enumerate(blocks) if any(part.split(".")[0] == name for part in block.place.split("/"))]
+        if named:
+            return named
+    slots = [block.around for k, block in enumerate(blocks) if k not in template]
+    if not slots:
+        return list(range(len(blocks)))
+    first, last = min(slots), max(slots)
+    common = first[:sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(first, last, strict=False)))]
+    return [k for k, block in enumerate(blocks) if block.around[:len(common)] == common]
+
+
 def main_text(html: str | None, wrapper: list[str], fixed: set[int]) -> str:
     """The text of a page's article, without what belongs to the host's template."""
     blocks = read_page(html).blocks
     template = template_blocks(blocks, wrapper)
-    inside = list(range(len(blocks)))
-    for name in ARTICLES:
-        named = [k for k in inside if any(part.split(".")[0] == name for part in blocks[k][0].split("/"))]
-        if named:
-            inside = named
-            break
+    inside = article_blocks(blocks, template)
     own = [k for k in inside if template.get(k) not in fixed]
-    if sum(len(blocks[k][1]) for k in own) < LEAST_OWN * sum(len(blocks[k][1]) for k in inside):
+    if sum(len(blocks[k].text) for k in own) < LEAST_OWN * sum(len(blocks[k].text) for k in inside):
         own = inside
-    return " ".join(blocks[k][1] for k in own)
+    return " ".join(blocks[k].text for k in own)
 
 
 def main_texts(pages: list[str | None], wrappers: list[str | None], fixed: list[list[int] | None]) -> list[tuple[str]]:

@@ -49,6 +49,14 @@ def test_template_texts_are_left_out(spark):
     assert texts_by_page(spark, copies) == ["The same long story on each page Its end"] * 5
 
 
+def test_pages_without_article_elements(spark):
+    """Title, lead and body are kept in page order; what lies beside them is not."""
+    page = ("<body><div><p>Start</p></div><div class='post'><h1>Title {0}</h1><div class='lead'><p>Lead {0}</p></div>"
+            "<div class='body'><p>Body {0} is the longest part</p><p>and goes on</p></div></div></body>")
+    assert texts_by_page(spark, [page.format(k) for k in range(2)]) == [
+        f"Title {k} Lead {k} Body {k} is the longest part and goes on" for k in range(2)]
+
+
 def test_wrapper_generalises():
     first = wrappers.fold(["<ul>", "<li>", "#", "</li>", "<li>", "#", "</li>", "</ul>"])
     assert first == ["<ul>", ("+", "<li>", "#", "</li>"), "</ul>"]
