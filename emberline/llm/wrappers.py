@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from hashlib import blake2b
@@ -34,7 +35,7 @@ from emberline.session import workspace
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
-# Elements that never belong to an article's text, and words in a class or id that say the same.
+# Elements that never belong to an article's text, and class names or ids that say the same.
 OUTSIDE = frozenset("aside button canvas dialog footer form head header iframe math menu nav noscript object "
                     "option script select style svg template textarea title".split())
 OUTSIDE_WORDS = frozenset("ad ads adverts advert advertisement banner breadcrumb breadcrumbs comment comments "
@@ -42,6 +43,7 @@ OUTSIDE_WORDS = frozenset("ad ads adverts advert advertisement banner breadcrumb
                           "newsletter notice popup promo related replies reply share sharing sidebar social "
                           "sponsor sponsored subscribe toolbar widget".split())
 ARTICLES = ("article", "main", "role=main")
+NEVER_ASIDE = frozenset("article body html main".split())
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 PARAGRAPH_ENDS = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header "
@@ -54,16 +56,23 @@ SLOT = "#"
 LEAST_PAGES = 3
 # With less of its text in slots, a page is an edited copy of others, and no template.
 LEAST_OWN = 0.2
+# The part of a page's text that makes an element its main one, and the text bits that say so.
+MAIN_PART = 0.75
+HOLDS_MAIN = 1
 # A token has its place in the upper bits and its text in these.
 TEXT_BITS = 44
 
 
 class Block(NamedTuple):
-    """A text with the names of the elements around it, and the numbers of those that can hold an article."""
+    """A text with the names of the elements around it, and the numbers of those that can hold an article.
+
+    ``aside`` is the place of the outermost element whose class or id says that it is no article.
+    """
 
     place: str
     text: str
     around: tuple[int, ...]
+    aside: str
 
 
 class PageReader(HTMLParser):
@@ -73,6 +82,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool, int]] = []
         self.elements = 0
+        self.aside, self.aside_depth = "", 0
         self.blocks: list[Block] = []
         self.text: list[str] = []
 
@@ -83,7 +93,8 @@ class PageReader(HTMLParser):
         words = " ".join("".join(self.text).split())
         if words:
             around = takewhile(lambda element: element[0] not in TEXT_ELEMENTS, self.open)
-            self.blocks.append(Block(self.place(), words, tuple(element[3] for element in around)))
+            self.blocks.append(Block(self.place(), words, tuple(element[3] for element in around),
+                                     self.aside))
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,18 +105,25 @@ class PageReader(HTMLParser):
         if tag in EMPTY:
             return
         given = {name: (value or "").lower() for name, value in attrs}
-        words = re.findall(r"[a-z]+", f"{given.get('class', '')} {given.get('id', '')}")
         # Long numbers in names, as in post-1234, differ from page to page.
         classes = re.sub(r"\d{3,}|/", "", f"{given.get('class', '')} {given.get('id', '')}").split()
-        hidden = tag in OUTSIDE or not OUTSIDE_WORDS.isdisjoint(words) or "hidden" in given
+        hidden = tag in OUTSIDE or "hidden" in given
         name = "role=main" if given.get("role") == "main" else ".".join([tag, *sorted(set(classes))])
+        if not (self.aside or tag in NEVER_ASIDE or name == "role=main" or OUTSIDE_WORDS.isdisjoint(classes)):
+            self.aside = "/".join([self.place(), name])
+            self.aside_depth = len(self.open)
         self.elements += 1
         self.open.append((tag, name, hidden or bool(self.open and self.open[-1][2]), self.elements))
 
     def close_implied(self, tag: str) -> None:
         ends = CLOSED_BY.get(tag, set()) | ({"p"} if tag in PARAGRAPH_ENDS else set())
         while self.open and self.open[-1][0] in ends:
-            self.open.pop()
+            self.close_top()
+
+    def close_top(self) -> None:
+        self.open.pop()
+        if len(self.open) <= self.aside_depth:
+            self.aside, self.aside_depth = "", 0
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -113,8 +131,8 @@ class PageReader(HTMLParser):
         self.end_block()
         if any(tag == element[0] for element in self.open):
             while self.open[-1][0] != tag:
-                self.open.pop()
-            self.open.pop()
+                self.close_top()
+            self.close_top()
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
@@ -139,7 +157,7 @@ def place_token(place: str) -> int:
 
 def text_tokens(blocks: list[Block]) -> list[int]:
     """One number for each block, from its place and text."""
-    return [place_token(place) | hashed(f"{place} {text}", TEXT_BITS) for place, text, _ in blocks]
+    return [place_token(place) | hashed(f"{place} {text}", TEXT_BITS) for place, text, *_ in blocks]
 
 
 def fold(items: list) -> list:
@@ -181,6 +199,21 @@ def frozen(items: list) -> list:
     return [tuple(frozen(item)) if isinstance(item, list) else item for item in items]
 
 
+def in_article(block: Block) -> bool:
+    return any(part.split(".")[0] in ARTICLES for part in block.place.split("/"))
+
+
+def aside_tokens(blocks: list[Block]) -> tuple[list[int], list[int]]:
+    """Tokens of the elements that are no article by their name, and of those that hold the main text all the same."""
+    held = Counter()
+    for block in blocks:
+        held[block.aside] += len(block.text)
+    named = any(in_article(block) for block in blocks if not block.aside)
+    places = {aside: place_token(f"aside {aside}") for aside in held if aside}
+    return list(places.values()), [token | HOLDS_MAIN for aside, token in places.items()
+                                   if not named and held[aside] >= MAIN_PART * held.total()]
+
+
 def leaves(wrapper: list) -> list[str]:
     """The texts and slots of a wrapper in page order, without its groups."""
     found = []
@@ -194,10 +227,13 @@ def page_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         pages = [read_page(html).blocks for html in batch.column("html").to_pylist()]
         marks = [hashed("\n".join(block.text for block in blocks), 63) for blocks in pages]
+        asides = [aside_tokens(blocks) for blocks in pages]
+        tokens = [text_tokens(blocks) + main for blocks, (_, main) in zip(pages, asides, strict=True)]
+        places = [list({*(place_token(block.place) for block in blocks), *named})
+                  for blocks, (named, _) in zip(pages, asides, strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("host"), pa.array(marks, pa.int64()),
-             pa.array([text_tokens(blocks) for blocks in pages], pa.list_(pa.int64())),
-             pa.array([list({place_token(block.place) for block in blocks}) for blocks in pages], pa.list_(pa.int64()))],
+            [batch.column("host"), pa.array(marks, pa.int64()), pa.array(tokens, pa.list_(pa.int64())),
+             pa.array(places, pa.list_(pa.int64()))],
             names=["host", "mark", "tokens", "places"])
 
 
@@ -211,8 +247,9 @@ def shared_tokens(streams: DataFrame) -> DataFrame:
               .groupBy("host", "token").agg(F.count("*").alias("n")))
     place = F.shiftright("token", TEXT_BITS)
     is_place = F.col("token") == F.shiftleft(place, TEXT_BITS)
+    holds_main = F.col("token") == F.shiftleft(place, TEXT_BITS) + HOLDS_MAIN
     places = counts.where(is_place).select("host", place.alias("place"), F.col("n").alias("pages"))
-    texts = counts.where(~is_place & (F.col("n") > 1)).withColumn("place", place)
+    texts = counts.where(~is_place & ((F.col("n") > 1) | holds_main)).withColumn("place", place)
     often = texts.join(places, ["host", "place"]).where("2 * n > pages")
     return often.groupBy("host").agg(
         F.collect_list("token").alias("shared"),
@@ -281,25 +318,29 @@ def template_blocks(blocks: list[Block], wrapper: list[str]) -> dict[int, int]:
     return {page[k][0]: int(page[k][1]) for _, at, size in matcher.get_matching_blocks() for k in range(at, at + size)}
 
 
-def article_blocks(blocks: list[Block], template: dict[int, int]) -> list[int]:
+def article_blocks(blocks: dict[int, Block], template: dict[int, int]) -> list[int]:
     """Numbers of the blocks in a page's article element, or else in the smallest one around all its slots."""
     for name in ARTICLES:
-        named = [k for k, block in enumerate(blocks) if any(part.split(".")[0] == name for part in block.place.split("/"))]
+        named = [k for k, block in blocks.items() if any(part.split(".")[0] == name for part in block.place.split("/"))]
         if named:
             return named
-    slots = [block.around for k, block in enumerate(blocks) if k not in template]
+    slots = [block.around for k, block in blocks.items() if k not in template]
     if not slots:
-        return list(range(len(blocks)))
+        return list(blocks)
     first, last = min(slots), max(slots)
     common = first[:sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(first, last, strict=False)))]
-    return [k for k, block in enumerate(blocks) if block.around[:len(common)] == common]
+    return [k for k, block in blocks.items() if block.around[:len(common)] == common]
 
 
 def main_text(html: str | None, wrapper: list[str], fixed: set[int]) -> str:
     """The text of a page's article, without what belongs to the host's template."""
     blocks = read_page(html).blocks
     template = template_blocks(blocks, wrapper)
-    inside = article_blocks(blocks, template)
+    main = {block.aside for k, block in enumerate(blocks)
+            if k not in template and str(place_token(f"aside {block.aside}") | HOLDS_MAIN) in wrapper}
+    shown = {k: block for k, block in enumerate(blocks) if not block.aside or block.aside in main}
+    shown = shown or {k: block for k, block in enumerate(blocks) if in_article(block)}
+    inside = article_blocks(shown, template)
     own = [k for k in inside if template.get(k) not in fixed]
     if sum(len(blocks[k].text) for k in own) < LEAST_OWN * sum(len(blocks[k].text) for k in inside):
         own = inside

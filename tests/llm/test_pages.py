@@ -57,6 +57,18 @@ def test_pages_without_article_elements(spark):
         f"Title {k} Lead {k} Body {k} is the longest part and goes on" for k in range(2)]
 
 
+def test_class_names_hide_no_article(spark):
+    text = "<h1>Title {0}</h1><p>Story {0}</p>"
+    around = ["<body class='single has-sidebar'>{}</body>", "<body class='sidebar'>{}</body>",
+              "<div class='header-fixed'>{}</div>", "<article class='post category-social'>{}</article>",
+              "<article class='social'>{}</article>", "<p>By me</p><div class='social'>{}<p>" + "and more " * 9 + "</p></div>"]
+    for number, element in enumerate(around[:-1]):
+        page = element.format(text.format(number) + "<div class='related'><p>Other</p></div>")
+        assert wrappers.main_text(page, [], set()) == f"Title {number} Story {number}"
+    first, second = texts_by_page(spark, [around[-1].format(text.format(k)) for k in range(2)])
+    assert "Title 0 Story 0 and more" in first and "Title 1 Story 1 and more" in second
+
+
 def test_wrapper_generalises():
     first = wrappers.fold(["<ul>", "<li>", "#", "</li>", "<li>", "#", "</li>", "</ul>"])
     assert first == ["<ul>", ("+", "<li>", "#", "</li>"), "</ul>"]
