@@ -25,6 +25,11 @@ LEAST_WORDS = 3
 WINDOW = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SIMILARITY = 0.6
+# A part of an item counts by itself from this length in words, if it is this close to the item's words.
+LEAST_PASSAGE = 13
+PASSAGE_SIMILARITY = 0.8
+# Any such part shares at least this many n-grams with its item, wherever the edits are.
+PASSAGE_GRAMS = 7
 ITEM_BLOCK_BYTES = 16 << 20
 FILTER_BITS = 20
 TO_SPACE = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
@@ -71,20 +76,20 @@ def corpus_counts(documents: DataFrame, index: GramIndex) -> np.ndarray:
     return out
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
-    """Best local alignment score of two word sequences, and where it ends in the passage."""
+def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+    """Best local alignment score of two word sequences, and where it ends in the passage and in the item."""
     steps = -GAP * np.arange(len(passage) + 1)
     row = np.zeros(len(passage) + 1, np.int64)
-    best, end = 0, 0
-    for word in item:
+    best, end, item_end = 0, 0, 0
+    for number, word in enumerate(item, 1):
         diagonal = row[:-1] + np.where(passage == word, MATCH, MISMATCH)
         row[1:] = np.maximum(np.maximum(diagonal, row[1:] + GAP), 0)
         row = np.maximum.accumulate(row + steps) - steps
         row[0] = 0
         at = int(row.argmax())
         if row[at] > best:
-            best, end = int(row[at]), at
-    return best, end
+            best, end, item_end = int(row[at]), at, number
+    return best, end, item_end
 
 
 class Items:
@@ -107,11 +112,12 @@ class Items:
         self.index = GramIndex(np.array(sorted(self.places), np.uint64))
 
     def matches(self, text: str | None, least: float) -> Iterator[tuple[int, float, str]]:
-        """For each item that the text holds: its id, the similarity and the passage."""
+        """For each item that the text holds, whole or in part: its id, the similarity and the passage."""
         clean = plain(text)
         words, starts, ends = hashed_words(clean)
+        grams = word_triples(words)
         where = defaultdict(set)
-        for at, key in zip(*self.index.find(word_triples(words)), strict=True):
+        for at, key in zip(*self.index.find(grams), strict=True):
             for number, offset in self.places[int(self.index.keys[key])]:
                 where[number].add(int(at) - offset)
         for number, begins in where.items():
@@ -119,15 +125,21 @@ class Items:
             best, span = 0.0, (0, 0)
             for first, last in stretches(sorted(begins), len(item)):
                 start = max(0, first - len(item) // 2)
-                passage = words[start:last + len(item) + len(item) // 2]
-                if np.isin(item, passage).mean() < max(least, best):
+                stop = last + len(item) + len(item) // 2
+                passage = words[start:stop]
+                if (np.isin(item, passage).mean() < max(least, best)
+                        and np.isin(self.grams[number], grams[start:max(start, stop - 2)]).sum() < PASSAGE_GRAMS):
                     continue
-                score, end = align(item, passage)
-                if score / (MATCH * len(item)) > best:
-                    best = score / (MATCH * len(item))
-                    length = align(item[::-1], passage[end - 1::-1])[1]
-                    span = (start + end - length, start + end - 1)
-            if best >= least:
+                score, end, item_end = align(item, passage)
+                similarity = score / (MATCH * len(item))
+                if similarity <= best:
+                    continue
+                _, length, item_length = align(item[item_end - 1::-1], passage[end - 1::-1])
+                in_part = (score >= MATCH * LEAST_PASSAGE
+                           and score >= PASSAGE_SIMILARITY * MATCH * max(length, item_length))
+                if similarity >= least or in_part:
+                    best, span = similarity, (start + end - length, start + end - 1)
+            if best:
                 found = clean[starts[span[0]]:ends[span[1]]].split()
                 yield name, best, b" ".join(found).decode("utf-8", "replace")
 
@@ -148,7 +160,9 @@ def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame,
     """Replace ``text`` by ``leaks``, the test items of which the document holds a copy.
 
     A leak has ``item_id``, ``similarity`` (alignment score over that of an exact
-    copy, at least ``least``) and ``passage`` (the words found, in plain form).
+    copy) and ``passage`` (the words found, in plain form). The similarity is at
+    least ``least``, or less where the document holds only a part of the item, of
+    ``LEAST_PASSAGE`` words or more.
     Case and ASCII punctuation don't count. Items under three words are too short
     to tell and match nothing; NULL and empty texts hold nothing. The items are
     searched for in blocks of bounded size, each against all documents.

@@ -51,6 +51,25 @@ def test_copies(spark, odd_documents, no_documents):
     assert decontaminate.find_benchmark_passages(frame, benchmark.where("false")).count() == 0
 
 
+def test_partial_copies(spark):
+    """A long passage is found however long its item is; a short one tells nothing."""
+    rng = random.Random(7)
+    other = [f"other{k}" for k in range(300)]
+    items = {size: [f"item{size}x{k}" for k in range(size)] for size in (59, 200, 2000)}
+    documents, want = [], {}
+    for size, words in items.items():
+        for length in (8, 30):
+            start = rng.randrange(size - length)
+            passage = words[start:start + length]
+            documents.append((size * 100 + length, " ".join([*rng.choices(other, k=90), *passage, *rng.choices(other, k=90)])))
+            if length == 30:
+                want[size * 100 + length, size] = " ".join(passage)
+    found = decontaminate.find_benchmark_passages(
+        spark.createDataFrame(documents, "doc_id bigint, text string"),
+        spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id bigint, text string"))
+    assert {(row.doc_id, row.item_id): row.passage for row in found.collect()} == want
+
+
 def test_items_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "ITEM_BLOCK_BYTES", 60)
     items = [(k, f"alpha{k} beta{k} gamma{k} delta{k} end{k}") for k in range(9)]
