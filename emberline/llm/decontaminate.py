@@ -10,6 +10,7 @@ an item was copied.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -34,10 +35,17 @@ ITEM_BLOCK_BYTES = 16 << 20
 FILTER_BITS = 20
 TO_SPACE = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
+# Letters of scripts that don't put spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("([\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\U00020000-\U0003ffff])")
+
 
 def plain(text: str | None) -> bytes:
-    """Lower case, with ASCII punctuation as white space."""
-    return (text or "").lower().encode().translate(TO_SPACE)
+    """Lower case, with ASCII punctuation as white space; letters of unspaced scripts are words of their own."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", text)
+    return text.encode().translate(TO_SPACE)
 
 
 class GramIndex:
@@ -163,8 +171,8 @@ def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame,
     copy) and ``passage`` (the words found, in plain form). The similarity is at
     least ``least``, or less where the document holds only a part of the item, of
     ``LEAST_PASSAGE`` words or more.
-    Case and ASCII punctuation don't count. Items under three words are too short
-    to tell and match nothing; NULL and empty texts hold nothing. The items are
+    Case and ASCII punctuation don't count. In scripts without spaces each letter
+    is a word. Items under three words are too short to tell and match nothing; NULL and empty texts hold nothing. The items are
     searched for in blocks of bounded size, each against all documents.
     """
     leak = f"array<struct<item_id:{dict(benchmark.dtypes)['item_id']},similarity:double,passage:string>>"

@@ -70,6 +70,14 @@ def test_partial_copies(spark):
     assert {(row.doc_id, row.item_id): row.passage for row in found.collect()} == want
 
 
+def test_scripts_without_spaces(spark):
+    items = [(1, "水在标准大气压下的沸点是多少度"), (2, "日本で一番高い山は何ですか"), (3, "เมืองหลวงของประเทศไทยคืออะไร")]
+    documents = [(k, f"前文 abc{text}。後文") for k, text in items] + [(4, "今天天气很好我们去公园散步")]
+    found = decontaminate.find_benchmark_passages(spark.createDataFrame(documents, "doc_id bigint, text string"),
+                                                  spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((row.doc_id, row.item_id, row.similarity) for row in found.collect()) == [(k, k, 1) for k in (1, 2, 3)]
+
+
 def test_items_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "ITEM_BLOCK_BYTES", 60)
     items = [(k, f"alpha{k} beta{k} gamma{k} delta{k} end{k}") for k in range(9)]
