@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import (bpe, decontaminate, host_trust, packing, quality, secrets, sharding, simhash,
-                           wrappers)
+from emberline.llm import (bpe, decontaminate, host_trust, infilling, packing, quality, secrets, sharding,
+                           simhash, spelling, vectors, wrappers)
 from emberline.sources.catalog import read_table
 
 SHARDS = 24
@@ -79,3 +79,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "rule_host string, rule_path string, verdict string")
     return host_trust.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The frequent words of all documents and the spellings that they vary."""
+    return spelling.group_spellings(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each embedding belongs to."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for training on missing middles, with digests."""
+    return infilling.infilling_digests(read_table(spark, folder, "documents"))
