@@ -1,8 +1,8 @@
 """Spelling variants: frequent words that lie one edit apart, each led to its most frequent form.
 
-Two words that differ by one edit agree in their first three letters or in
-their last three, so each word goes to the sorted list of its beginning and,
-read backwards, to that of its end. There, an edit matrix is filled along the
+Two words that differ by one edit agree in the first or the last half of the
+shorter one, so each word goes to the sorted list of its first half and, read
+backwards, to that of its last half. There, an edit matrix is filled along the
 list: words that share a prefix share the rows for it, only three cells of a
 row can hold less than two edits, and a whole range of words is skipped once
 its prefix has none.
@@ -29,7 +29,6 @@ ONE_IN = 199
 LEAST_LENGTH = 6
 LEAST_COUNT = 5
 TIMES = 5
-SHARED = 3
 LIST_WORDS = 100_000
 QUERIES = 10_000
 HELD_WORDS = 200_000
@@ -146,11 +145,21 @@ def near_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Search whole lists; the rows of one list follow each other in a partition, sorted by text."""
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        def same_ends(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            """Whether words read backwards share their first half too, where they are found as well."""
+            same = np.ones(len(a), bool)
+            for place in range(int(shorter[a].max(initial=0)) // 2):
+                inside = place < shorter[a] // 2
+                ends = (letters[starts[x] + sizes[x] - 1 - np.where(inside, place, 0)] for x in (a, b))
+                same &= ~inside | np.equal(*ends)
+            return same
+
         texts = table["text"].combine_chunks()
         listed = table["listed"].to_numpy()
         backward = table["backward"].to_numpy()
         count = table["n"].to_numpy()
         names = table["list"].to_numpy()
+        shorter = table["shorter"].to_numpy()
         letters = np.frombuffer("".join(texts.to_pylist()).encode("latin-1"), np.uint8)
         sizes = np.fromiter(map(len, texts.to_pylist()), np.int64, len(texts))
         starts = np.cumsum(sizes) - sizes
@@ -163,9 +172,8 @@ def near_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             some = some[low[some] < high[some]]
             for query, near in one_edit_apart(every, some + len(kept), low[some], high[some]):
                 a, b = query - len(kept), kept[near]
-                ends = [letters[starts[x] + sizes[x] - 1 - k] for k in range(SHARED) for x in (a, b)]
-                twice = np.logical_and.reduce([x == y for x, y in zip(ends[::2], ends[1::2], strict=True)])
-                new = ~(backward[a] & twice)
+                new = np.minimum(sizes[a], sizes[b]) == shorter[a]
+                new[new] = ~(backward[a[new]] & same_ends(a[new], b[new]))
                 if new.any():
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(backward[a[new]]), texts.take(pa.array(a[new])), texts.take(pa.array(b[new])),
@@ -192,20 +200,24 @@ def near_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def near_words(words: DataFrame) -> DataFrame:
     """All ordered pairs ``word``, ``near`` at one edit, with the count ``near_n`` of the second.
 
+    Lists are kept by the length of a pair's shorter word, so a word is in those
+    for its own length and for one letter less.
     A list with more than ``LIST_WORDS`` words is dealt into several, and its
     words search each of them.
     """
     sides = words.select("n", F.explode(F.array(
         F.struct(F.lit(False).alias("backward"), F.col("word").alias("text")),
-        F.struct(F.lit(True).alias("backward"), F.reverse("word").alias("text")))).alias("side"))
-    sides = sides.select("n", "side.*", F.substring("side.text", 1, SHARED).alias("start"))
-    crowded = (sides.groupBy("backward", "start").count().where(F.col("count") > LIST_WORDS)
-               .select("backward", "start", F.ceil(F.col("count") / LIST_WORDS).cast("int").alias("parts")))
+        F.struct(F.lit(True).alias("backward"), F.reverse("word").alias("text")))).alias("side")).select("n", "side.*")
+    length = F.char_length("text")
+    sides = sides.select("*", F.explode(F.array(length, length - 1)).alias("shorter")).select(
+        "*", F.xxhash64("backward", "shorter", F.expr("left(text, shorter div 2)")).alias("half"))
+    crowded = (sides.groupBy("half").count().where(F.col("count") > LIST_WORDS)
+               .select("half", F.ceil(F.col("count") / LIST_WORDS).cast("int").alias("parts")))
     parts = F.coalesce("parts", F.lit(1))
-    dealt = (sides.join(crowded, ["backward", "start"], "left")
-             .select("n", "backward", "text", "start", F.pmod(F.xxhash64("text"), parts).alias("own"),
+    dealt = (sides.join(crowded, "half", "left")
+             .select("n", "backward", "text", "shorter", "half", F.pmod(F.xxhash64("text"), parts).alias("own"),
                      F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-             .select(F.xxhash64("backward", "start", "part").alias("list"), "backward", "text", "n",
+             .select(F.xxhash64("half", "part").alias("list"), "backward", "text", "shorter", "n",
                      (F.col("own") == F.col("part")).alias("listed")))
     found = dealt.repartition("list").sortWithinPartitions("list", "text").mapInArrow(
         near_in_lists, "backward boolean, text string, near string, near_n bigint")
