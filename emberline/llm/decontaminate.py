@@ -26,11 +26,11 @@ LEAST_WORDS = 3
 WINDOW = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SIMILARITY = 0.6
-# A part of an item counts by itself from this length in words, if it is this close to the item's words.
+# A part of an item counts by itself from this many copied words, each edit taking two of them back.
 LEAST_PASSAGE = 13
-PASSAGE_SIMILARITY = 0.8
+PASSAGE_EDIT = 2
 # Any such part shares at least this many n-grams with its item, wherever the edits are.
-PASSAGE_GRAMS = 7
+PASSAGE_GRAMS = LEAST_PASSAGE - 2
 ITEM_BLOCK_BYTES = 16 << 20
 FILTER_BITS = 20
 TO_SPACE = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
@@ -84,14 +84,15 @@ def corpus_counts(documents: DataFrame, index: GramIndex) -> np.ndarray:
     return out
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+def align(item: np.ndarray, passage: np.ndarray, match: int = MATCH, mismatch: int = MISMATCH,
+          gap: int = GAP) -> tuple[int, int, int]:
     """Best local alignment score of two word sequences, and where it ends in the passage and in the item."""
-    steps = -GAP * np.arange(len(passage) + 1)
+    steps = -gap * np.arange(len(passage) + 1)
     row = np.zeros(len(passage) + 1, np.int64)
     best, end, item_end = 0, 0, 0
     for number, word in enumerate(item, 1):
-        diagonal = row[:-1] + np.where(passage == word, MATCH, MISMATCH)
-        row[1:] = np.maximum(np.maximum(diagonal, row[1:] + GAP), 0)
+        diagonal = row[:-1] + np.where(passage == word, match, mismatch)
+        row[1:] = np.maximum(np.maximum(diagonal, row[1:] + gap), 0)
         row = np.maximum.accumulate(row + steps) - steps
         row[0] = 0
         at = int(row.argmax())
@@ -100,6 +101,26 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best, end, item_end
 
 
+def copied_parts(item: np.ndarray, passage: np.ndarray, at: int = 0) -> Iterator[tuple[int, int, int]]:
+    """All long parts of an item that the passage holds: score, start and end in the passage.
+
+    Edits cost so much that no alignment bridges words that aren't copied. What
+    lies before and after the best part is searched in the same way, so further
+    text around a copy never hides it.
+    """
+    left = [(passage, at)]
+    while left:
+        passage, at = left.pop()
+        if len(passage) < LEAST_PASSAGE:
+            continue
+        costs = (1, -PASSAGE_EDIT, -PASSAGE_EDIT)
+        score, end, item_end = align(item, passage, *costs)
+        if score >= LEAST_PASSAGE:
+            _, length, _ = align(item[item_end - 1::-1], passage[end - 1::-1], *costs)
+            yield score, at + end - length, at + end
+            left += [(passage[:end - length], at), (passage[end:], at + end)]
+
+
 class Items:
     """Test items with their seeds, ready to be searched for in documents."""
 
@@ -119,8 +140,8 @@ class Items:
                 self.places[int(values[at])].append((number, at))
         self.index = GramIndex(np.array(sorted(self.places), np.uint64))
 
-    def matches(self, text: str | None, least: float) -> Iterator[tuple[int, float, str]]:
-        """For each item that the text holds, whole or in part: its id, the similarity and the passage."""
+    def matches(self, text: str | None, least: float) -> Iterator[tuple[int, float, list[str]]]:
+        """For each item that the text holds, whole or in part: its id, the similarity and the passages."""
         clean = plain(text)
         words, starts, ends = hashed_words(clean)
         grams = word_triples(words)
@@ -130,26 +151,25 @@ class Items:
                 where[number].add(int(at) - offset)
         for number, begins in where.items():
             name, item = self.items[number]
-            best, span = 0.0, (0, 0)
+            best, spans = 0.0, set()
             for first, last in stretches(sorted(begins), len(item)):
                 start = max(0, first - len(item) // 2)
                 stop = last + len(item) + len(item) // 2
                 passage = words[start:stop]
-                if (np.isin(item, passage).mean() < max(least, best)
-                        and np.isin(self.grams[number], grams[start:max(start, stop - 2)]).sum() < PASSAGE_GRAMS):
-                    continue
-                score, end, item_end = align(item, passage)
-                similarity = score / (MATCH * len(item))
-                if similarity <= best:
-                    continue
-                _, length, item_length = align(item[item_end - 1::-1], passage[end - 1::-1])
-                in_part = (score >= MATCH * LEAST_PASSAGE
-                           and score >= PASSAGE_SIMILARITY * MATCH * max(length, item_length))
-                if similarity >= least or in_part:
-                    best, span = similarity, (start + end - length, start + end - 1)
-            if best:
-                found = clean[starts[span[0]]:ends[span[1]]].split()
-                yield name, best, b" ".join(found).decode("utf-8", "replace")
+                if np.isin(item, passage).mean() >= least:
+                    score, end, item_end = align(item, passage)
+                    if score >= least * MATCH * len(item):
+                        _, length, _ = align(item[item_end - 1::-1], passage[end - 1::-1])
+                        best = max(best, score / (MATCH * len(item)))
+                        spans.add((start + end - length, start + end))
+                        continue
+                if np.isin(self.grams[number], grams[start:max(start, stop - 2)]).sum() >= PASSAGE_GRAMS:
+                    for score, begin, end in copied_parts(item, passage, start):
+                        best = max(best, score / len(item))
+                        spans.add((begin, end))
+            if spans:
+                texts = (clean[starts[begin]:ends[end - 1]].split() for begin, end in sorted(spans))
+                yield name, best, [b" ".join(found).decode("utf-8", "replace") for found in texts]
 
 
 def stretches(begins: list[int], width: int) -> Iterator[tuple[int, int]]:
@@ -167,15 +187,16 @@ def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame,
                             least: float = LEAST_SIMILARITY) -> DataFrame:
     """Replace ``text`` by ``leaks``, the test items of which the document holds a copy.
 
-    A leak has ``item_id``, ``similarity`` (alignment score over that of an exact
-    copy) and ``passage`` (the words found, in plain form). The similarity is at
-    least ``least``, or less where the document holds only a part of the item, of
-    ``LEAST_PASSAGE`` words or more.
+    A leak has ``item_id``, ``similarity`` (the best alignment score over that of an
+    exact copy) and ``passages`` (the words found, in plain form and text order).
+    The similarity is at least ``least``, or less where the document holds only
+    parts of the item, of ``LEAST_PASSAGE`` words or more each.
     Case and ASCII punctuation don't count. In scripts without spaces each letter
-    is a word. Items under three words are too short to tell and match nothing; NULL and empty texts hold nothing. The items are
-    searched for in blocks of bounded size, each against all documents.
+    is a word. Items under three words are too short to tell and match nothing;
+    NULL and empty texts hold nothing. The items are searched for in blocks of
+    bounded size, each against all documents.
     """
-    leak = f"array<struct<item_id:{dict(benchmark.dtypes)['item_id']},similarity:double,passage:string>>"
+    leak = f"array<struct<item_id:{dict(benchmark.dtypes)['item_id']},similarity:double,passages:array<string>>>"
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     marked = documents.withColumn("leaks", F.array().cast(leak))
     for block in range(blocks := math.ceil(size / ITEM_BLOCK_BYTES)):
@@ -190,7 +211,7 @@ def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame,
 
 
 def leaks_in(items: Items, least: float):
-    return lambda texts: [([dict(zip(("item_id", "similarity", "passage"), match, strict=True))
+    return lambda texts: [([dict(zip(("item_id", "similarity", "passages"), match, strict=True))
                             for match in items.matches(text, least)],) for text in texts]
 
 
@@ -198,7 +219,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame,
                             least: float = LEAST_SIMILARITY) -> DataFrame:
     """One row per document and test item of which the document holds a copy.
 
-    Returns ``doc_id``, ``item_id``, ``similarity`` and ``passage``, as in
+    Returns ``doc_id``, ``item_id``, ``similarity`` and ``passages``, as in
     ``mark_benchmark_passages``.
     """
     marked = mark_benchmark_passages(documents.select("doc_id", "text"), benchmark, least)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,24 +24,42 @@ ROW_TOKENS = 2048
 PADDING = 50256
 MATRIX_TOKENS = 8 << 20
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer library gives up on much longer runs of white space.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 PACKED = ("token_ids binary, positions binary, segment_ends array<int>, doc_ids array<bigint>, "
           "doc_offsets array<bigint>")
 
 
-@lru_cache(maxsize=2)
-def rank_encoding(path: str):
+@lru_cache(maxsize=4)
+def rank_encoding(path: str, pattern: str = SPLIT):
     """The tokenizer of a file with one base-64 token and its rank per line."""
     import tiktoken
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode_ids(text: str, path: str) -> bytes:
+    """Token ids of a text of any kind and length, as little-endian unsigned 32-bit integers.
+
+    A very long run of white space is encoded by itself. Its last character stays
+    with the word that follows, as the split pattern wants it.
+    """
+    parts, start = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        parts += [rank_encoding(path).encode_ordinary(text[start:blank.start()]),
+                  rank_encoding(path, r"\s+").encode_ordinary(text[blank.start():end])]
+        start = end
+    parts.append(rank_encoding(path).encode_ordinary(text[start:]))
+    return b"".join(np.array(part, "<u4").tobytes() for part in parts)
 
 
 def encode_ranks(documents: DataFrame, ranks: str) -> DataFrame:
     """Replace ``text`` by ``token_ids``, little-endian unsigned 32-bit integers; NULL counts as empty."""
     return map_rows(documents.drop("token_ids"), "text", lambda texts: [
-        (np.array(rank_encoding(ranks).encode_ordinary(text or ""), "<u4").tobytes(),) for text in texts],
+        (encode_ids(text or "", ranks),) for text in texts],
         "token_ids binary")
 
 
@@ -105,7 +124,7 @@ def packed_rows(pieces: list[tuple], length: int, padding: int) -> Iterator[tupl
 
 
 def pack_documents(tokens: DataFrame, length: int = ROW_TOKENS, padding: int = PADDING) -> DataFrame:
-    """Pack ``doc_id``, ``token_ids`` rows into rows of ``length`` tokens.
+    """Pack ``doc_id``, ``token_ids`` rows into rows of ``length`` tokens; ids are whole numbers or NULL.
 
     Each result row holds ``token_ids`` and ``positions`` (both ``length``
     little-endian unsigned 32-bit integers; positions start again at 0 with each

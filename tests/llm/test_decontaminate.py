@@ -44,7 +44,7 @@ def test_copies(spark, odd_documents, no_documents):
     found = decontaminate.find_benchmark_passages(frame, benchmark).collect()
     assert {(row.doc_id, row.item_id) for row in found} == want
     exact = next(row for row in found if row.doc_id == 0)
-    assert exact.similarity == 1 and exact.passage == items[0][1]
+    assert exact.similarity == 1 and exact.passages == [items[0][1]]
     marked = decontaminate.mark_benchmark_passages(odd_documents, benchmark)
     assert marked.count() == odd_documents.count() and marked.where("size(leaks) > 0").count() == 0
     assert decontaminate.find_benchmark_passages(no_documents, benchmark).count() == 0
@@ -67,7 +67,28 @@ def test_partial_copies(spark):
     found = decontaminate.find_benchmark_passages(
         spark.createDataFrame(documents, "doc_id bigint, text string"),
         spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id bigint, text string"))
-    assert {(row.doc_id, row.item_id): row.passage for row in found.collect()} == want
+    assert {(row.doc_id, row.item_id): row.passages for row in found.collect()} == {k: [v] for k, v in want.items()}
+
+
+def test_more_copied_text_hides_nothing(spark):
+    """Passages of one item with other words between them are all found, also where they follow closely."""
+    item = [f"item{k}" for k in range(200)]
+    other = [f"other{k}" for k in range(300)]
+    documents, want = [], {}
+    for gap in (0, 1, 5, 25, 60):
+        for copies in (1, 2, 3):
+            parts = [item[50 * k:50 * k + 30] for k in range(copies)]
+            words = other[:40]
+            for part in parts:
+                words = words + part + other[40:40 + gap]
+            documents.append((100 * gap + copies, " ".join(words + other[-40:])))
+            want[100 * gap + copies] = {word for part in parts for word in part}
+    found = decontaminate.find_benchmark_passages(
+        spark.createDataFrame(documents, "doc_id bigint, text string"),
+        spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")).collect()
+    assert {row.doc_id: {w for w in " ".join(row.passages).split() if w in item} for row in found} == want
+    far = [row.passages for row in found if row.doc_id in (2502, 6003)]
+    assert all(passage.split() == item[50 * k:50 * k + 30] for passages in far for k, passage in enumerate(passages))
 
 
 def test_scripts_without_spaces(spark):
