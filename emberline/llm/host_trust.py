@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.llm.hot_keys import join_hot_keys
 from emberline.session import checkpoint_root
 
 DAMPING = 0.85
-STEPS = 12
+TOLERANCE = 1e-4
 LEAST_DISTRUST = 0.5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -54,27 +55,30 @@ def host_links(pages: DataFrame) -> DataFrame:
             .where("host <> '' and target <> host").groupBy("host", "target").count())
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, steps: int = STEPS) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of ``trust`` along the links and of ``distrust`` against them.
 
-    ``seeds`` has ``host``, ``trust`` and ``distrust`` between 0 and 1. A host
-    that no walk reaches keeps its own seed; results are scaled so that a lone
-    seed of 1 stays 1.
+    ``seeds`` has ``host``, ``trust`` and ``distrust`` between 0 and 1. Each round
+    moves on only what the last one brought, until all that is still to come is
+    less than the part ``tolerance`` of the seeds. A host that no walk reaches
+    keeps its own seed, and a lone seed of 1 stays 1.
     """
     checkpoint_root(seeds.sparkSession)
-    start = seeds.select("host", F.explode(F.create_map(
-        F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")).where("seed > 0").checkpoint()
+    fresh = seeds.select("host", F.explode(F.create_map(
+        F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "rank")).where("rank > 0").checkpoint()
     ways = links.select(F.lit("trust").alias("kind"), "host", "target", "count").union(
         links.select(F.lit("distrust"), F.col("target"), F.col("host"), F.col("count")))
     totals = ways.groupBy("kind", "host").agg(F.sum("count").alias("total"))
     ways = ways.join(totals, ["kind", "host"]).select(
-        "kind", "host", "target", (F.col("count") / F.col("total")).alias("share")).checkpoint()
-    rank = start.withColumnRenamed("seed", "rank")
-    for _ in range(steps if ways.head(1) else 0):
-        moved = rank.join(ways, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        rank = (moved.union(start.select("kind", "host", F.col("seed").alias("rank")))
-                .groupBy("kind", "host").agg(F.sum("rank").alias("rank")).checkpoint())
+        "kind", "host", "target", (DAMPING * F.col("count") / F.col("total")).alias("share")).checkpoint()
+    rank = fresh
+    start = left = fresh.agg(F.sum("rank")).first()[0] or 0.0
+    while left * DAMPING > tolerance * start * (1 - DAMPING):
+        fresh = (fresh.join(ways, ["kind", "host"])
+                 .groupBy("kind", F.col("target").alias("host"))
+                 .agg(F.sum(F.col("rank") * F.col("share")).alias("rank")).checkpoint())
+        left = fresh.agg(F.sum("rank")).first()[0] or 0.0
+        rank = rank.unionByName(fresh)
     return rank.groupBy("host").agg(
         *(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
           for kind in ("trust", "distrust")))
@@ -92,17 +96,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, least: float = LEAST_DISTRUST
     fits no rule and is allowed.
     """
     located = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    known = rules_by_host(located.select("host").distinct(), rules)
+    hosts = located.groupBy("host").agg(F.count("*").alias("pages")).checkpoint()
+    total = hosts.agg(F.sum("pages")).first()[0] or 0
+    known = hosts.join(rules_by_host(hosts, rules), "host", "left")
     first = F.get(F.filter("rules", lambda rule: F.startswith("path", rule["path"])), 0)
-    ruled = located.join(known, "host", "left").withColumn("fit", first).select(
+    ruled = join_hot_keys(located, known, "host", "pages", total).withColumn("fit", first).select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("verdict"))
     seeds = ruled.where("host <> ''").groupBy("host").agg(
         *(F.avg(F.when(F.col("verdict") == verdict, 1.0).otherwise(0.0)).alias(kind)
           for verdict, kind in (("allow", "trust"), ("block", "distrust"))))
     trust = spread_trust(seeds, host_links(pages.select(url_host(F.col("url")).alias("host"), "html")))
-    scores = {kind: F.coalesce(kind, F.lit(0.0)) for kind in ("trust", "distrust")}
-    blocked = scores["distrust"] - scores["trust"] >= least
-    return ruled.join(trust, "host", "left").select(
+    scores = hosts.join(trust, "host", "left").select(
+        "host", "pages", *(F.coalesce(kind, F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")))
+    blocked = F.col("distrust") - F.col("trust") >= least
+    return join_hot_keys(ruled, scores, "host", "pages", total).select(
         "page_id", "host", "path", "rule",
-        F.coalesce("verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"),
-        *(score.alias(kind) for kind, score in scores.items()))
+        F.coalesce("verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"), "trust", "distrust")
