@@ -1,12 +1,11 @@
 """Extract the main text of web pages with wrappers inferred per host.
 
 Pages of one host come from a few templates. Each page becomes a stream of text
-tokens, a hash of the text and of the elements around it. Texts that most pages
-of the host have at the same place stay as they are; the others differ from page
-to page and become slots. Aligning the streams of a host one after the other
-gives its wrapper, a union-free regular expression in which what only some pages
-have is optional. What a page shares with its wrapper belongs to the template;
-the slots hold the article.
+tokens, and the streams of a host are aligned one after the other into its
+wrapper, a union-free regular expression: texts that agree stay, texts that
+differ become slots, neighbours that repeat become one repeated token, and what
+only some pages have becomes optional. Slots tell where a page's article and its
+title are; elements inside it that hold only agreed text belong to the template.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from hashlib import blake2b
 from html.parser import HTMLParser
-from itertools import takewhile
 from typing import NamedTuple
 
 import pandas as pd
@@ -29,347 +27,336 @@ from pyspark.sql import functions as F
 
 from emberline.llm.arrow import map_rows, slices
 from emberline.llm.host_trust import url_host
+from emberline.llm.hot_keys import join_hot_keys
 from emberline.session import workspace
 
 # Elements without content of their own, and those that don't break a line of text.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
-# Elements that never belong to an article's text, and class names or ids that say the same.
-OUTSIDE = frozenset("aside button canvas dialog footer form head header iframe math menu nav noscript object "
-                    "option script select style svg template textarea title".split())
-OUTSIDE_WORDS = frozenset("ad ads adverts advert advertisement banner breadcrumb breadcrumbs comment comments "
-                          "consent cookie cookies discussion disqus footer header menu modal nav navbar navigation "
-                          "newsletter notice popup promo related replies reply share sharing sidebar social "
-                          "sponsor sponsored subscribe toolbar widget".split())
-ARTICLES = ("article", "main", "role=main")
-NEVER_ASIDE = frozenset("article body html main".split())
+# Elements without readable text, and those that stand beside an article.
+UNREAD = frozenset("button canvas head iframe math noscript object option script select style svg template "
+                   "textarea title".split())
+BESIDE = frozenset("aside dialog footer menu nav".split())
+# Class names and ids of what stands beside an article.
+BESIDE_WORDS = frozenset("ad ads adverts advert advertisement banner breadcrumb breadcrumbs comment comments "
+                         "consent cookie cookies discussion disqus footer header menu modal nav navbar navigation "
+                         "newsletter notice popup promo related replies reply share sharing sidebar social "
+                         "sponsor sponsored subscribe toolbar widget".split())
+ARTICLES = ("article", "main")
+NEVER_BESIDE = frozenset("article body html main".split())
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 PARAGRAPH_ENDS = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header "
                            "hr main nav ol p pre section table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of a text and never the one around an article.
-TEXT_ELEMENTS = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-LONGEST_UNIT = 24
-SLOT = "#"
-# Fewest different pages that tell a template's text from one that two articles share.
-LEAST_PAGES = 3
-# With less of its text in slots, a page is an edited copy of others, and no template.
-LEAST_OWN = 0.2
-# The part of a page's text that makes an element its main one, and the text bits that say so.
+TEXT_ELEMENTS = HEADINGS | frozenset("blockquote dd dl dt figcaption li ol p pre ul".split())
+# The part of a page's text that makes a form, or an element named like a sidebar, the one around its article.
 MAIN_PART = 0.75
-HOLDS_MAIN = 1
-# A token has its place in the upper bits and its text in these.
-TEXT_BITS = 44
+# With less text of its own, a page is an edited copy of others, and what they agree on is no template.
+LEAST_OWN = 0.2
+LONGEST_UNIT = 6
+MERGED_PARTS = 64
 
 
-class Block(NamedTuple):
-    """A text with the names of the elements around it, and the numbers of those that can hold an article.
+class Element(NamedTuple):
+    tag: str
+    name: str
+    # "" for what can hold an article, "beside" for what can't, "perhaps" where the text decides.
+    kind: str
 
-    ``aside`` is the place of the outermost element whose class or id says that it is no article.
-    """
 
-    place: str
-    text: str
+class Block(NamedTuple):
+    """A text with the numbers of the elements around it."""
+
     around: tuple[int, ...]
-    aside: str
+    text: str
 
 
 class PageReader(HTMLParser):
-    """Reads a page as text blocks with their place."""
+    """Reads a page as elements and text blocks."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, int]] = []
-        self.elements = 0
-        self.aside, self.aside_depth = "", 0
+        self.elements: list[Element] = []
+        self.open: list[int] = []
+        self.unread = 0
         self.blocks: list[Block] = []
         self.text: list[str] = []
 
-    def place(self) -> str:
-        return "/".join(element[1] for element in self.open)
-
     def end_block(self) -> None:
         words = " ".join("".join(self.text).split())
         if words:
-            around = takewhile(lambda element: element[0] not in TEXT_ELEMENTS, self.open)
-            self.blocks.append(Block(self.place(), words, tuple(element[3] for element in around),
-                                     self.aside))
+            self.blocks.append(Block(tuple(self.open), words))
         self.text.clear()
 
+    def inside(self, tags: tuple[str, ...]) -> bool:
+        return any(self.elements[number].tag in tags for number in self.open)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             return
         self.end_block()
-        self.close_implied(tag)
+        ends = CLOSED_BY.get(tag, set()) | ({"p"} if tag in PARAGRAPH_ENDS else set())
+        while self.open and self.elements[self.open[-1]].tag in ends:
+            self.close_top()
         if tag in EMPTY:
             return
         given = {name: (value or "").lower() for name, value in attrs}
         # Long numbers in names, as in post-1234, differ from page to page.
         classes = re.sub(r"\d{3,}|/", "", f"{given.get('class', '')} {given.get('id', '')}").split()
-        hidden = tag in OUTSIDE or "hidden" in given
-        name = "role=main" if given.get("role") == "main" else ".".join([tag, *sorted(set(classes))])
-        if not (self.aside or tag in NEVER_ASIDE or name == "role=main" or OUTSIDE_WORDS.isdisjoint(classes)):
-            self.aside = "/".join([self.place(), name])
-            self.aside_depth = len(self.open)
-        self.elements += 1
-        self.open.append((tag, name, hidden or bool(self.open and self.open[-1][2]), self.elements))
-
-    def close_implied(self, tag: str) -> None:
-        ends = CLOSED_BY.get(tag, set()) | ({"p"} if tag in PARAGRAPH_ENDS else set())
-        while self.open and self.open[-1][0] in ends:
-            self.close_top()
+        name = ".".join([tag, *sorted(set(classes))])
+        kind = ""
+        if given.get("role") == "main":
+            tag = "main"
+        elif tag in BESIDE or "hidden" in given or (tag == "header" and not self.inside(ARTICLES)):
+            kind = "beside"
+        elif tag == "form" or not (tag in NEVER_BESIDE or BESIDE_WORDS.isdisjoint(classes)):
+            kind = "perhaps"
+        self.unread += tag in UNREAD
+        self.open.append(len(self.elements))
+        self.elements.append(Element(tag, name, kind))
 
     def close_top(self) -> None:
-        self.open.pop()
-        if len(self.open) <= self.aside_depth:
-            self.aside, self.aside_depth = "", 0
+        self.unread -= self.elements[self.open.pop()].tag in UNREAD
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             return
         self.end_block()
-        if any(tag == element[0] for element in self.open):
-            while self.open[-1][0] != tag:
+        tags = [self.elements[number].name.split(".")[0] for number in self.open]
+        if tag in tags:
+            for _ in range(tags[::-1].index(tag) + 1):
                 self.close_top()
-            self.close_top()
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not self.unread:
             self.text.append(data)
 
 
-def read_page(html: str | None) -> PageReader:
-    reader = PageReader()
-    reader.feed(html or "")
-    reader.close()
-    reader.end_block()
-    return reader
-
-
-def hashed(value: str, bits: int) -> int:
-    return int.from_bytes(blake2b(value.encode("utf-8", "replace"), digest_size=8).digest()) >> (64 - bits)
-
-
-def place_token(place: str) -> int:
-    return hashed(place, 63 - TEXT_BITS) << TEXT_BITS
-
-
-def text_tokens(blocks: list[Block]) -> list[int]:
-    """One number for each block, from its place and text."""
-    return [place_token(place) | hashed(f"{place} {text}", TEXT_BITS) for place, text, *_ in blocks]
-
-
-def fold(items: list) -> list:
-    """Turn neighbours that repeat into one repeated group, short units first."""
+class Page:
+    """A page's blocks, those beside its article left out but for titles in page headers."""
+
+    def __init__(self, html: str | None):
+        reader = PageReader()
+        reader.feed(html or "")
+        reader.close()
+        reader.end_block()
+        self.elements = reader.elements
+        sizes: Counter = Counter()
+        for around, text in reader.blocks:
+            sizes.update(dict.fromkeys(around, len(text)))
+        named = {number for number, element in enumerate(self.elements) if element.tag in ARTICLES and sizes[number]}
+        total = sum(len(block.text) for block in reader.blocks)
+        holds_main = {number for around, _ in reader.blocks if not named.isdisjoint(around)
+                      for number in around[:max(k for k, n in enumerate(around) if n in named)]}
+        beside = {number for number, element in enumerate(self.elements) if element.kind == "beside" or (
+            element.kind == "perhaps" and number not in holds_main
+            and (named or sizes[number] < MAIN_PART * total))}
+        self.blocks, self.in_header = [], set()
+        for block in reader.blocks:
+            hiding = [self.elements[number].tag for number in block.around if number in beside]
+            if hiding == ["header"] and self.tag(block) == "h1":
+                self.in_header.add(len(self.blocks))
+            elif hiding:
+                continue
+            self.blocks.append(block)
+
+    def tag(self, block: Block) -> str:
+        return self.elements[block.around[-1]].tag if block.around else ""
+
+    def tokens(self) -> list[Token]:
+        """The stream of this page; its mark tells it from pages with other texts."""
+        mark = hashed("\n".join(block.text for block in self.blocks)) or 1
+        return fold([Token(hashed("/".join(self.elements[number].name for number in around)), hashed(text) or 1,
+                           mark, "", (k,)) for k, (around, text) in enumerate(self.blocks)])
+
+
+class Token(NamedTuple):
+    """A place with its text; text 0 is a slot, and mark 0 says that different pages agree on the text."""
+
+    place: int
+    text: int
+    mark: int
+    # "+" repeats, "?" is optional.
+    often: str
+    blocks: tuple[int, ...] = ()
+
+
+def hashed(value: str) -> int:
+    return int.from_bytes(blake2b(value.encode("utf-8", "replace"), digest_size=6).digest())
+
+
+def repeated(tokens: list[Token]) -> Token:
+    """One token for several with the same place."""
+    texts = [token.text for token in tokens]
+    text = 0 if 0 in texts else texts[0] if len(set(texts)) == 1 else hashed(str(texts))
+    return Token(tokens[0].place, text, max(token.mark for token in tokens), "+",
+                 tuple(k for token in tokens for k in token.blocks))
+
+
+def fold(tokens: list[Token]) -> list[Token]:
+    """Turn runs of tokens whose places repeat into one repeated group, short units first."""
     for unit in range(1, LONGEST_UNIT + 1):
+        places = [token.place for token in tokens]
+        if len(set(places)) == len(places):
+            break
         out, at = [], 0
-        while at < len(items):
-            part = items[at:at + unit]
+        while at < len(tokens):
             end = at + unit
-            while len(part) == unit and items[end:end + unit] == part:
+            while places[end:end + unit] == places[at:at + unit]:
                 end += unit
-            if end > at + unit:
-                out.append(part[0] if unit == 1 and part[0][0] == "+" else ("+", *part))
+            if end > at + unit and end <= len(tokens):
+                out += [repeated(tokens[at + k:end:unit]) for k in range(unit)]
                 at = end
             else:
-                out.append(items[at])
+                out.append(tokens[at])
                 at += 1
-        items = out
-    return items
+        tokens = out
+    return tokens
 
 
-def align(wrapper: list, stream: list) -> list:
-    """Generalise a wrapper so that it fits another stream: what only one side has is optional."""
-
-    def optional(items: list) -> list:
-        if not items:
-            return []
-        return items if len(items) == 1 and items[0][0] == "?" else [("?", *items)]
-
-    out = []
-    matcher = SequenceMatcher(None, wrapper, stream, autojunk=False)
-    for step, a, b, c, d in matcher.get_opcodes():
-        out += wrapper[a:b] if step == "equal" else optional(wrapper[a:b]) + optional(stream[c:d])
-    return fold(out)
+def matched(wrapper: list[Token], stream: list[Token]) -> Iterator[tuple[slice, slice, bool]]:
+    """Parts of a wrapper and a stream in order, and whether their places are the same."""
+    places = [token.place for token in wrapper], [token.place for token in stream]
+    if places[0] == places[1]:
+        yield slice(len(wrapper)), slice(len(stream)), True
+        return
+    for step, a, b, c, d in SequenceMatcher(None, *places, autojunk=False).get_opcodes():
+        yield slice(a, b), slice(c, d), step == "equal"
 
 
-def frozen(items: list) -> list:
-    """The same expression with tuples for the lists that JSON gives."""
-    return [tuple(frozen(item)) if isinstance(item, list) else item for item in items]
+def agreed(a: Token, b: Token) -> Token:
+    """What fits both tokens: their text where it is the same, else a slot."""
+    often = "".join(sorted({*a.often, *b.often}))
+    if not a.text or a.text != b.text:
+        return Token(a.place, 0, 0, often)
+    return Token(a.place, a.text, a.mark if a.mark == b.mark else 0, often)
 
 
-def in_article(block: Block) -> bool:
-    return any(part.split(".")[0] in ARTICLES for part in block.place.split("/"))
+def align(wrapper: list[Token], stream: list[Token]) -> list[Token]:
+    """Generalise a wrapper so that it fits another stream."""
+    out = []
+    for one, other, same in matched(wrapper, stream):
+        if same:
+            out += map(agreed, wrapper[one], stream[other])
+        else:
+            out += [token._replace(often="".join(sorted({*token.often, "?"})), blocks=())
+                    for token in (*wrapper[one], *stream[other])]
+    return fold(out)
 
 
-def aside_tokens(blocks: list[Block]) -> tuple[list[int], list[int]]:
-    """Tokens of the elements that are no article by their name, and of those that hold the main text all the same."""
-    held = Counter()
-    for block in blocks:
-        held[block.aside] += len(block.text)
-    named = any(in_article(block) for block in blocks if not block.aside)
-    places = {aside: place_token(f"aside {aside}") for aside in held if aside}
-    return list(places.values()), [token | HOLDS_MAIN for aside, token in places.items()
-                                   if not named and held[aside] >= MAIN_PART * held.total()]
+def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per host, the wrapper of this partition's pages, and their number."""
+    wrappers: dict[str, list[Token]] = {}
+    pages: Counter = Counter()
+    for batch in slices(batches, "html"):
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            stream = Page(html).tokens()
+            wrappers[host] = align(wrappers.get(host, stream), stream)
+            pages[host] += 1
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(wrappers, pa.string()), pa.array([packed(wrapper) for wrapper in wrappers.values()], pa.string()),
+         pa.array([pages[host] for host in wrappers], pa.int64())], names=["host", "wrapper", "pages"])
 
 
-def leaves(wrapper: list) -> list[str]:
-    """The texts and slots of a wrapper in page order, without its groups."""
-    found = []
-    for item in wrapper:
-        found += leaves(list(item[1:])) if isinstance(item, tuple) else [item]
-    return found
+def packed(wrapper: list[Token]) -> str:
+    return json.dumps([token[:4] for token in wrapper])
 
 
-def page_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The tokens of every page, and a hash of its texts by which copies are told."""
-    for batch in slices(batches, "html"):
-        pages = [read_page(html).blocks for html in batch.column("html").to_pylist()]
-        marks = [hashed("\n".join(block.text for block in blocks), 63) for blocks in pages]
-        asides = [aside_tokens(blocks) for blocks in pages]
-        tokens = [text_tokens(blocks) + main for blocks, (_, main) in zip(pages, asides, strict=True)]
-        places = [list({*(place_token(block.place) for block in blocks), *named})
-                  for blocks, (named, _) in zip(pages, asides, strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("host"), pa.array(marks, pa.int64()), pa.array(tokens, pa.list_(pa.int64())),
-             pa.array(places, pa.list_(pa.int64()))],
-            names=["host", "mark", "tokens", "places"])
-
-
-def shared_tokens(streams: DataFrame) -> DataFrame:
-    """Per ``host``, the texts that more than half of the pages with their place have there.
-
-    Copies of a page count once. ``fixed`` holds the texts on ``LEAST_PAGES`` pages or more.
-    """
-    pages = streams.dropDuplicates(["host", "mark"])
-    counts = (pages.select("host", F.explode(F.concat(F.array_distinct("tokens"), "places")).alias("token"))
-              .groupBy("host", "token").agg(F.count("*").alias("n")))
-    place = F.shiftright("token", TEXT_BITS)
-    is_place = F.col("token") == F.shiftleft(place, TEXT_BITS)
-    holds_main = F.col("token") == F.shiftleft(place, TEXT_BITS) + HOLDS_MAIN
-    places = counts.where(is_place).select("host", place.alias("place"), F.col("n").alias("pages"))
-    texts = counts.where(~is_place & ((F.col("n") > 1) | holds_main)).withColumn("place", place)
-    often = texts.join(places, ["host", "place"]).where("2 * n > pages")
-    return often.groupBy("host").agg(
-        F.collect_list("token").alias("shared"),
-        F.collect_list(F.when(F.col("n") >= LEAST_PAGES, F.col("token"))).alias("fixed"))
-
-
-def page_expression(tokens: list[int], shared: set[int]) -> list:
-    """A page's shared texts in order, with one slot for all that lies between two of them."""
-    items = [str(token) if token in shared else SLOT for token in tokens]
-    return fold([item for k, item in enumerate(items) if item != SLOT or k == 0 or items[k - 1] != SLOT])
+def unpacked(wrapper: str | None) -> list[Token]:
+    return [Token(*token) for token in json.loads(wrapper or "[]")]
 
 
-def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host, the wrapper of this partition's pages."""
-    wrappers: dict[str, list] = {}
-    seen: set[tuple[str, int]] = set()
-    for batch in batches:
-        for host, tokens, shared in zip(*(batch.column(name).to_pylist() for name in ("host", "tokens", "shared")),
-                                        strict=True):
-            stream = page_expression(tokens, set(shared))
-            key = host, hash(tuple(stream))
-            if key not in seen:
-                seen.add(key)
-                wrappers[host] = align(wrappers[host], stream) if host in wrappers else stream
-    if wrappers:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(wrappers), pa.array([json.dumps(wrapper) for wrapper in wrappers.values()])],
-            names=["host", "wrapper"])
-
-
-def merge_host(parts: pd.DataFrame) -> pd.DataFrame:
-    """Align the partial wrappers of one host."""
-    wrapper: list | None = None
-    for value in sorted(parts.wrapper):
-        part = frozen(json.loads(value))
-        wrapper = part if wrapper is None else align(wrapper, part)
-    return pd.DataFrame({"host": [parts.host.iloc[0]], "wrapper": [json.dumps(wrapper)]})
+def merge_wrappers(parts: pd.DataFrame) -> pd.DataFrame:
+    """Align partial wrappers of one host."""
+    first, *others = sorted(parts.wrapper)
+    wrapper = unpacked(first)
+    for other in others:
+        wrapper = align(wrapper, unpacked(other))
+    return pd.DataFrame({"host": [parts.host.iloc[0]], "wrapper": [packed(wrapper)], "pages": [parts.pages.sum()]})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per ``host`` whose pages share texts, learnt from all of them.
+    """One row per ``host``: its ``wrapper`` as JSON, learnt from all its pages, and their number ``pages``.
 
-    Returns ``host``, ``wrapper`` (the expression as JSON) and ``fixed`` (the texts
-    in it that enough pages have to be left out).
+    Partial wrappers are merged in two steps, so that those of a host with pages
+    in very many partitions don't all meet in one task.
     """
-    spark = pages.sparkSession
-    folder = workspace(spark, "wrappers", uuid.uuid4().hex)
-    pages.where("host IS NOT NULL AND host != ''").select("host", "html").mapInArrow(
-        page_streams, "host string, mark bigint, tokens array<bigint>, places array<bigint>"
-    ).write.parquet(f"{folder}/streams")
-    streams = spark.read.parquet(f"{folder}/streams")
-    shared_tokens(streams).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-    parts = (streams.join(shared, "host").select("host", "tokens", "shared")
-             .mapInArrow(learn, "host string, wrapper string").distinct())
-    return (parts.groupBy("host").applyInPandas(merge_host, "host string, wrapper string")
-            .join(shared.select("host", "fixed"), "host"))
-
-
-def template_blocks(blocks: list[Block], wrapper: list[str]) -> dict[int, int]:
-    """Numbers of the blocks that a page shares with its host's wrapper, with their tokens."""
-    texts = [item for item in wrapper if item != SLOT]
-    known = set(texts)
-    page = [(k, str(token)) for k, token in enumerate(text_tokens(blocks)) if str(token) in known] if known else []
-    matcher = SequenceMatcher(None, texts, [token for _, token in page], autojunk=False)
-    return {page[k][0]: int(page[k][1]) for _, at, size in matcher.get_matching_blocks() for k in range(at, at + size)}
-
-
-def article_blocks(blocks: dict[int, Block], template: dict[int, int]) -> list[int]:
-    """Numbers of the blocks in a page's article element, or else in the smallest one around all its slots."""
-    for name in ARTICLES:
-        named = [k for k, block in blocks.items() if any(part.split(".")[0] == name for part in block.place.split("/"))]
-        if named:
-            return named
-    slots = [block.around for k, block in blocks.items() if k not in template]
-    if not slots:
-        return list(blocks)
-    first, last = min(slots), max(slots)
-    common = first[:sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(first, last, strict=False)))]
-    return [k for k, block in blocks.items() if block.around[:len(common)] == common]
-
-
-def main_text(html: str | None, wrapper: list[str], fixed: set[int]) -> str:
-    """The text of a page's article, without what belongs to the host's template."""
-    blocks = read_page(html).blocks
-    template = template_blocks(blocks, wrapper)
-    main = {block.aside for k, block in enumerate(blocks)
-            if k not in template and str(place_token(f"aside {block.aside}") | HOLDS_MAIN) in wrapper}
-    shown = {k: block for k, block in enumerate(blocks) if not block.aside or block.aside in main}
-    shown = shown or {k: block for k, block in enumerate(blocks) if in_article(block)}
-    inside = article_blocks(shown, template)
-    own = [k for k in inside if template.get(k) not in fixed]
-    if sum(len(blocks[k].text) for k in own) < LEAST_OWN * sum(len(blocks[k].text) for k in inside):
-        own = inside
-    return " ".join(blocks[k].text for k in own)
-
-
-def main_texts(pages: list[str | None], wrappers: list[str | None], fixed: list[list[int] | None]) -> list[tuple[str]]:
-    read: dict[str | None, tuple[list[str], set[int]]] = {None: ([], set())}
-    out = []
-    for html, wrapper, tokens in zip(pages, wrappers, fixed, strict=True):
-        if wrapper not in read:
-            read[wrapper] = leaves(frozen(json.loads(wrapper))), set(tokens)
-        out.append((main_text(html, *read[wrapper]),))
-    return out
+    kind = "host string, wrapper string, pages bigint"
+    parts = pages.select("host", "html").mapInArrow(learn, kind)
+    some = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGED_PARTS))).applyInPandas(merge_wrappers, kind)
+    return some.groupBy("host").applyInPandas(merge_wrappers, kind)
+
+
+def main_text(html: str | None, wrapper: list[Token]) -> str:
+    """The text of a page's article, as its host's wrapper shows it."""
+    page = Page(html)
+    varies, template = set(), set()
+    stream = page.tokens()
+    for one, other, same in matched(wrapper, stream):
+        for token, own in zip(wrapper[one], stream[other], strict=True) if same else ():
+            if not token.text:
+                varies.update(own.blocks)
+            elif not token.mark and token.text == own.text:
+                template.update(own.blocks)
+    root, region = article_region(page, varies)
+    if not any(page.tag(page.blocks[k]) == "h1" for k in region):
+        titles = {k for k, block in enumerate(page.blocks) if page.tag(block) == "h1" and k not in template
+                  and (k in varies or k not in page.in_header)}
+        region = sorted({*region, *titles})
+    own_elements = {number for k in region if k not in template or page.tag(page.blocks[k]) in HEADINGS
+                    for number in page.blocks[k].around}
+    own = [k for k in region if all(number in own_elements or number in root or page.elements[number].tag in TEXT_ELEMENTS
+                                    for number in page.blocks[k].around)]
+    if sum(len(page.blocks[k].text) for k in own) < LEAST_OWN * sum(len(page.blocks[k].text) for k in region):
+        own = region
+    return " ".join(page.blocks[k].text for k in own)
+
+
+def article_region(page: Page, varies: set[int]) -> tuple[set[int], list[int]]:
+    """The elements around a page's article, and the numbers of the blocks in it.
+
+    That is the article or main element, or else the smallest one around all texts that vary.
+    """
+    shown = [k for k in range(len(page.blocks)) if k not in page.in_header]
+    for tag in ARTICLES:
+        root = {number for number, element in enumerate(page.elements) if element.tag == tag}
+        inside = [k for k in shown if not root.isdisjoint(page.blocks[k].around)]
+        if inside:
+            return {number for k in inside for number in page.blocks[k].around
+                    if number <= max(root.intersection(page.blocks[k].around))}, inside
+    paths = [[number for number in page.blocks[k].around if page.elements[number].tag not in TEXT_ELEMENTS]
+             for k in shown if k in varies]
+    if not paths:
+        return set(), shown
+    common = {number for number in paths[0] if all(number in path for path in paths)}
+    return common, [k for k in shown if common.issubset(page.blocks[k].around)]
+
+
+def main_texts(pages: list[str | None], wrappers: list[str | None]) -> list[tuple[str]]:
+    read = {wrapper: unpacked(wrapper) for wrapper in set(wrappers)}
+    return [(main_text(html, read[wrapper]),) for html, wrapper in zip(pages, wrappers, strict=True)]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out. Character references are decoded, white
-    space within a block becomes one space, and blocks are joined by one space.
-    So are texts that most of the host's pages have at the same place, whatever
-    their elements are called. A NULL or empty page gives an empty text. Pages
-    without a host have no wrapper.
+    Menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
+    styles and reader comments are left out. So are elements inside the article
+    that hold the same text, without a heading, on all of the host's pages that have them.
+    The article's title is kept where it stands beside it. Character references
+    are decoded, white space within a block becomes one space, and blocks are
+    joined by one space. A NULL or empty page gives an empty text. Pages without a
+    host have no wrapper.
     """
     located = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), "html")
     table = workspace(pages.sparkSession, "wrappers", uuid.uuid4().hex)
-    infer_wrappers(located).write.parquet(table)
+    infer_wrappers(located).withColumn(
+        "wrapper", F.when(F.col("host") != "", F.col("wrapper"))).write.parquet(table)
     known = pages.sparkSession.read.parquet(table)
-    read = map_rows(located.join(known, "host", "left"), "html", main_texts, "text string", also=("wrapper", "fixed"))
+    total = known.agg(F.sum("pages")).first()[0] or 0
+    read = map_rows(join_hot_keys(located, known, "host", "pages", total), "html", main_texts, "text string",
+                    also=("wrapper",))
     return read.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

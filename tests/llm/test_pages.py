@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from emberline.llm import host_trust, wrappers
 
 ARTICLE = ("<html><head><title>x</title><style>p{{}}</style></head><body><nav><ul><li><a>Menu</a></ul></nav>"
@@ -64,16 +66,53 @@ def test_class_names_hide_no_article(spark):
               "<article class='social'>{}</article>", "<p>By me</p><div class='social'>{}<p>" + "and more " * 9 + "</p></div>"]
     for number, element in enumerate(around[:-1]):
         page = element.format(text.format(number) + "<div class='related'><p>Other</p></div>")
-        assert wrappers.main_text(page, [], set()) == f"Title {number} Story {number}"
+        assert wrappers.main_text(page, []) == f"Title {number} Story {number}"
     first, second = texts_by_page(spark, [around[-1].format(text.format(k)) for k in range(2)])
     assert "Title 0 Story 0 and more" in first and "Title 1 Story 1 and more" in second
 
 
+@pytest.mark.parametrize("pages", [1, 2, 3, 8])
+@pytest.mark.parametrize("page", [
+    "<form>{nav}<article><h1>Pie {0}</h1>{recipe}</article><footer>Us</footer></form>",
+    "<form>{nav}<div><h1>Pie {0}</h1>{recipe}</div></form>",
+    "{nav}<main><h1>Pie {0}</h1><article>{recipe}</article></main>",
+    "<header><p>Our site</p></header><article><header><h1>Pie {0}</h1></header>{recipe}<footer>Tags</footer></article>",
+    "<div role='main'><h1>Pie {0}</h1><section>{recipe}</section></div><form><label>Name</label><input></form>",
+])
+def test_whole_articles(spark, page, pages):
+    """Subheadings that repeat and titles beside the article are kept, however many pages a host has."""
+    recipe = ("<h2>Ingredients</h2><ul><li>{0} eggs</li><li>salt</li></ul><form><select><option>1</option></select></form>"
+              "<div class='steps'><h2>Method</h2><p>Stir {0} times.</p></div>")
+    html = [page.replace("{recipe}", recipe).replace("{nav}", "<nav>Menu</nav>").format(k) for k in range(pages)]
+    assert texts_by_page(spark, html) == [
+        f"Pie {k} Ingredients {k} eggs salt Method Stir {k} times." for k in range(pages)]
+
+
+def test_slots_find_titles_and_articles(spark):
+    """Only the aligned pages tell the site's name from a title, and the article from texts around it."""
+    page = ("<body>{1}<header><h1>{2}</h1></header><div class='c1'><p>Welcome to us</p></div>"
+            "<div class='c2'><div class='c3'><p>Pie {0} is good</p></div><div class='c4'><p>It takes {0} eggs</p></div></div></body>")
+    extra = "<div class='c1'><p>We moved</p></div>"
+    site = texts_by_page(spark, [page.format(k, extra * (k % 2), "Our site") for k in range(4)])
+    assert site == [f"Pie {k} is good It takes {k} eggs" for k in range(4)]
+    titled = texts_by_page(spark, [page.format(k, extra * (k % 2), f"Pie {k}") for k in range(4)])
+    assert titled == [f"Pie {k} Pie {k} is good It takes {k} eggs" for k in range(4)]
+
+
+def tokens(html: str) -> list[wrappers.Token]:
+    return wrappers.Page(html).tokens()
+
+
 def test_wrapper_generalises():
-    first = wrappers.fold(["<ul>", "<li>", "#", "</li>", "<li>", "#", "</li>", "</ul>"])
-    assert first == ["<ul>", ("+", "<li>", "#", "</li>"), "</ul>"]
-    other = wrappers.fold(["<ul>", "<li>", "#", "</li>", "<li>", "#", "</li>", "<li>", "#", "</li>", "</ul>", "<p>", "#", "</p>"])
-    assert wrappers.align(first, other) == [*first, ("?", "<p>", "#", "</p>")]
+    """Agreed texts stay, others become slots; more list items repeat, and an extra element is optional."""
+    page = "<h1>{}</h1><ul>{}</ul>{}<div>Bye</div>"
+    first = tokens(page.format("One", "<li>a</li><li>b</li>", ""))
+    other = tokens(page.format("Two", "<li>a</li><li>b</li><li>c</li>", "<p>New</p>"))
+    wrapper = wrappers.align(first, other)
+    assert [(bool(token.text), bool(token.mark), token.often) for token in wrapper] == [
+        (False, False, ""), (False, False, "+"), (True, True, "?"), (True, False, "")]
+    assert wrappers.align(wrapper, first) == wrapper == wrappers.align(wrapper, other)
+    assert wrappers.align(first, first) == [token._replace(blocks=()) for token in first]
 
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("bad.org", "/", "block"), ("good.org", "/", "allow")]
