@@ -36,16 +36,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
 
 
 def map_rows(frame: DataFrame, column: str, work: Callable[..., list[tuple]], adds: str,
-             also: tuple[str, ...] = ()) -> DataFrame:
+             also: tuple[str, ...] = (), keep: bool = False) -> DataFrame:
     """Replace ``column`` by the columns ``adds`` that ``work`` computes from its values.
 
     ``work`` gets a list of values for ``column`` and one for each column in
     ``also``, which go too, and returns one tuple per row. All other columns
-    pass through unchanged.
+    pass through unchanged, and with ``keep`` the used ones do as well.
     """
     added = StructType.fromDDL(adds)
     used = [column, *also]
-    kept = [field for field in frame.schema.fields if field.name not in used]
+    kept = [field for field in frame.schema.fields if keep or field.name not in used]
     schema = StructType(kept + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -184,8 +184,8 @@ def stretches(begins: list[int], width: int) -> Iterator[tuple[int, int]]:
 
 
 def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame,
-                            least: float = LEAST_SIMILARITY) -> DataFrame:
-    """Replace ``text`` by ``leaks``, the test items of which the document holds a copy.
+                            least: float = LEAST_SIMILARITY, keep_text: bool = False) -> DataFrame:
+    """Replace ``text`` (or with ``keep_text``, accompany it) by ``leaks``, the test items of which the document holds a copy.
 
     A leak has ``item_id``, ``similarity`` (the best alignment score over that of an
     exact copy) and ``passages`` (the words found, in plain form and text order).
@@ -204,10 +204,9 @@ def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame,
         items = Items(rows.select("item_id", "text").collect())
         if items.items:
             items.choose_seeds(corpus_counts(documents, items.index))
-            marked = map_rows(marked.withColumn("_body", F.col("text")), "_body", leaks_in(items, least),
-                              f"_new {leak}")
+            marked = map_rows(marked, "text", leaks_in(items, least), f"_new {leak}", keep=True)
             marked = marked.withColumn("leaks", F.concat("leaks", "_new")).drop("_new")
-    return marked.drop("text")
+    return marked if keep_text else marked.drop("text")
 
 
 def leaks_in(items: Items, least: float):

@@ -106,10 +106,11 @@ def measures(text: bytes | None, ratios: np.ndarray) -> tuple[int, int, int, int
             len(lines) - len(set(lines)), repeated_words(words), total / grams if grams else 0.0)
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame, least: float = LEAST_RATIO) -> DataFrame:
+def judge_quality(documents: DataFrame, labels: DataFrame, least: float = LEAST_RATIO,
+                  keep_text: bool = False) -> DataFrame:
     """Measure every document and say whether to keep it.
 
-    Returns every column but ``text``, with ``n_words``, ``word_chars``,
+    Returns every column (``text`` as binary, and only with ``keep_text``), with ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``ratio``,
     ``base_failed`` (under 50 words, or over half of them in repeated windows)
     and ``kept`` (not failed, and a ratio of at least ``least`` nats per
@@ -121,7 +122,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, least: float = LEAST_
     names = [part.split()[0] for part in adds.split(", ")]
     ratios = fit_ratios(documents, labels)
     measured = map_rows(documents.drop(*names).withColumn("text", F.col("text").cast("binary")), "text",
-                        lambda texts: [measures(text, ratios) for text in texts], adds)
+                        lambda texts: [measures(text, ratios) for text in texts], adds, keep=keep_text)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("ratio") >= least))

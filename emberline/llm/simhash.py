@@ -2,17 +2,21 @@
 
 A text's fingerprint has 64 bits, by majority over the hashes of its word
 shingles. To find all fingerprints that differ in at most four bits, the bits
-are split into three blocks: one block then differs in at most one bit. In each
-block, the words of a Hamming code on its first 15 bits, with any value of the
-rest, are the anchors: every value lies within one bit of an anchor. A
-fingerprint goes to each anchor within two bits (covering radius plus
-threshold), so two that are close meet at the anchor nearest to either.
+are split into blocks, one of which then differs in few bits: one bit with three
+blocks, two with two. In each block, the words of a Hamming code on its first
+bits, with any value of the rest, are the anchors: every value lies within one
+bit of an anchor. A fingerprint goes to each anchor within that bit and the
+block's own (covering radius plus threshold), so two that are close meet at the
+anchor nearest to either. Wider blocks have many more anchors, which keeps them
+small where fingerprints are very many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +26,11 @@ from pyspark.sql import functions as F
 
 from emberline.llm.arrow import map_rows
 from emberline.llm.components import connected_components
+from emberline.llm.hot_keys import join_hot_keys
 from emberline.llm.words import text_blocks
 from emberline.session import checkpoint_root
 
 SEED = 42
-BLOCKS = ((0, 21), (21, 21), (42, 22))
-CODE_BITS = 15
 CELL = 20_000
 
 
@@ -62,41 +65,55 @@ def fingerprints(documents: DataFrame, width: int = 4) -> DataFrame:
         "fingerprint bigint")
 
 
-def syndrome(value: int) -> int:
+class Layout(NamedTuple):
+    """Blocks of a fingerprint as start and width, the length of the Hamming code and the bits to anchors."""
+
+    blocks: tuple[tuple[int, int], ...]
+    code_bits: int
+    reach: int
+
+
+NARROW = Layout(((0, 21), (21, 21), (42, 22)), 15, 2)
+WIDE = Layout(((0, 32), (32, 32)), 31, 3)
+# From about here, comparisons at the narrow blocks' anchors cost more than the wide blocks' copies.
+MANY_PRINTS = 1 << 30
+
+
+def syndrome(value: int, code_bits: int) -> int:
     """Zero for a word of the Hamming code, else the place of the one bit to flip."""
     out = 0
-    for place in range(1, CODE_BITS + 1):
+    for place in range(1, code_bits + 1):
         if value >> (place - 1) & 1:
             out ^= place
     return out
 
 
-def anchor_flips(width: int) -> list[list[int]]:
-    """Per syndrome, the flips of at most two of ``width`` bits that lead to an anchor."""
-    flips: list[list[int]] = [[] for _ in range(CODE_BITS + 1)]
-    for weight in range(3):
+def anchor_flips(width: int, code_bits: int, reach: int) -> list[list[int]]:
+    """Per syndrome, the flips of at most ``reach`` of ``width`` bits that lead to an anchor."""
+    flips: list[list[int]] = [[] for _ in range(code_bits + 1)]
+    for weight in range(reach + 1):
         for bits in combinations(range(width), weight):
             flip = sum(1 << bit for bit in bits)
-            flips[syndrome(flip & ((1 << CODE_BITS) - 1))].append(flip)
+            flips[syndrome(flip & ((1 << code_bits) - 1), code_bits)].append(flip)
     return flips
 
 
-def with_anchors(prints: DataFrame) -> DataFrame:
+def with_anchors(prints: DataFrame, layout: Layout = NARROW) -> DataFrame:
     """One row per fingerprint and anchor in reach; ``anchor`` holds the block's number too."""
     reached = []
-    for number, (start, width) in enumerate(BLOCKS):
+    for number, (start, width) in enumerate(layout.blocks):
         block = F.shiftrightunsigned("fingerprint", start).bitwiseAND(F.lit((1 << width) - 1))
         parity = F.lit(0)
-        for bit in range(4):
-            mask = sum(1 << (place - 1) for place in range(1, CODE_BITS + 1) if place >> bit & 1)
+        for bit in range(layout.code_bits.bit_length()):
+            mask = sum(1 << (place - 1) for place in range(1, layout.code_bits + 1) if place >> bit & 1)
             odd = F.bit_count(block.bitwiseAND(F.lit(mask))) % 2
             parity = parity + odd * (1 << bit)
-        table = ";".join(",".join(map(str, flips)) for flips in anchor_flips(width))
+        table = ";".join(",".join(map(str, flips)) for flips in anchor_flips(width, layout.code_bits, layout.reach))
         flips = F.split(F.split(F.lit(table), ";")[parity], ",").cast("array<bigint>")
         reached.append(prints.select("fingerprint", block.alias("block"), F.explode(flips).alias("flip"))
                        .select("fingerprint", (F.col("block").bitwiseXOR(F.col("flip"))
-                                               + F.lit(number << 22)).cast("int").alias("anchor")))
-    return reached[0].union(reached[1]).union(reached[2])
+                                               + F.lit(number << width)).alias("anchor")))
+    return reduce(DataFrame.union, reached)
 
 
 def spread(reached: DataFrame) -> DataFrame:
@@ -158,7 +175,7 @@ def links_in_cells(most: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key = (batch.column(0).to_numpy().astype(np.int64) << 32) | batch.column(1).to_numpy()
+            key = (batch.column(0).to_numpy() << 28) | batch.column(1).to_numpy()
             held_key = np.concatenate([held_key, key])
             held = np.concatenate([held, batch.column(2).to_numpy().view(np.uint64)])
             cut = np.searchsorted(held_key, held_key[-1]) if held_key[0] != held_key[-1] else 0
@@ -184,21 +201,23 @@ def near_duplicates(documents: DataFrame, width: int = 4, most: int = 4) -> Data
     ``component_fingerprint``, which names the group also where all its ids are
     NULL. Equal texts share a fingerprint and are compared once. NULL and blank
     texts have fingerprint zero and link like any other. ``most`` is 4 at most,
-    which is what the three blocks cover.
+    which is what the blocks cover.
     """
     if not 0 <= most <= 4:
         raise ValueError("at most 4 differing bits are supported")
     checkpoint_root(documents.sparkSession)
     rows = fingerprints(documents.select("doc_id", "text"), width).checkpoint()
-    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-    cells = spread(with_anchors(prints.select("fingerprint")))
+    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n")).checkpoint()
+    total = prints.count()
+    cells = spread(with_anchors(prints.select("fingerprint"), WIDE if total > MANY_PRINTS else NARROW))
     cells = cells.repartition("anchor", "cell").sortWithinPartitions("anchor", "cell")
     links = cells.mapInArrow(links_in_cells(most), "a bigint, b bigint")
     groups = connected_components(links)
     named = prints.join(groups, prints.fingerprint == groups.node, "left").select(
-        "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component"))
-    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = named.select("fingerprint", "component").join(least, "component")
-    return rows.join(named, "fingerprint").select(
+        "fingerprint", "least_id", "n", F.coalesce("component", "fingerprint").alias("component"))
+    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"), F.count("*").alias("members"))
+    named = join_hot_keys(named.select("fingerprint", "n", "component"), least, "component", "members", total)
+    documents_in_all = prints.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return join_hot_keys(rows, named, "fingerprint", "n", documents_in_all).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
         F.lower(F.lpad(F.hex("component"), 16, "0")).alias("component_fingerprint"))

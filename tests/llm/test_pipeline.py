@@ -23,3 +23,8 @@ def test_odd_documents(spark, data_root, odd_documents):
         assert after.columns == docs.columns, name
         assert after.count() == {"quality": 0, "near_duplicates": 8}.get(name, docs.count()), name
         assert stage(spark, docs.where("false"), folder).count() == 0
+    encoded = corpus_pipeline.encode_documents(spark, docs, folder)
+    assert {*docs.columns, "token_ids", "n_tokens"} == {*encoded.columns, "text"}
+    tokens = {row.doc_id: row.n_tokens for row in encoded.collect()}
+    assert len(tokens) == docs.count() - 1 and tokens[0] == tokens[1] == 0 < tokens[4]
+    assert corpus_pipeline.encode_documents(spark, docs.where("false"), folder).count() == 0

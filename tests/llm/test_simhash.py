@@ -50,8 +50,9 @@ def test_empty(no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("layout", [simhash.NARROW, simhash.WIDE])
 @pytest.mark.parametrize("cell", [simhash.CELL, 10])
-def test_every_close_pair_meets(spark, monkeypatch, cell):
+def test_every_close_pair_meets(spark, monkeypatch, cell, layout):
     """Pairs with up to four flipped bits are linked, also where an anchor is crowded."""
     monkeypatch.setattr(simhash, "CELL", cell)
     rng = random.Random(3)
@@ -62,7 +63,7 @@ def test_every_close_pair_meets(spark, monkeypatch, cell):
     prints += [prints[0] ^ (1 << a) ^ (1 << b) for a in range(12) for b in range(a)]
     signed = np.unique(np.array(prints, np.uint64)).astype(np.int64).tolist()
     frame = spark.createDataFrame([(value,) for value in signed], "fingerprint bigint")
-    cells = simhash.spread(simhash.with_anchors(frame)).repartition(3, "anchor", "cell")
+    cells = simhash.spread(simhash.with_anchors(frame, layout)).repartition(3, "anchor", "cell")
     links = cells.sortWithinPartitions("anchor", "cell").mapInArrow(simhash.links_in_cells(4), "a bigint, b bigint")
     groups = {row.node: row.component for row in connected_components(links).collect()}
     found = [groups.get(value, value) for value in signed]
