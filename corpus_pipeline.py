@@ -20,15 +20,21 @@ SHINGLE_WORDS = 4
 MOST_BITS = 4
 
 
-def whole_rows(docs: DataFrame) -> DataFrame:
-    """The columns that an operator needs, beside the untouched row."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def beside_text(docs: DataFrame) -> DataFrame:
+    """The id and text that an operator needs; all other columns wait in ``row``, whatever their names."""
+    return docs.select("doc_id", "text", F.struct(*(name for name in docs.columns if name != "text")).alias("row"))
+
+
+def whole_rows(judged: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return judged.select(*(F.col("text").cast("string").alias("text") if name == "text" else F.col(f"row.`{name}`")
+                           for name in docs.columns))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = quality.judge_quality(whole_rows(docs), read_table(spark, sf_dir, "labels"))
-    return judged.where("kept").select("row.*")
+    judged = quality.judge_quality(beside_text(docs), read_table(spark, sf_dir, "labels"), keep_text=True)
+    return whole_rows(judged.where("kept"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +51,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    marked = decontaminate.mark_benchmark_passages(whole_rows(docs), read_table(spark, sf_dir, "benchmark"))
-    return marked.where("size(leaks) = 0").select("row.*")
+    marked = decontaminate.mark_benchmark_passages(
+        beside_text(docs), read_table(spark, sf_dir, "benchmark"), keep_text=True)
+    return whole_rows(marked.where("size(leaks) = 0"), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
