@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import nan_to_null
 from emberline.operators import conform, facilities
 from emberline.operators.dedupe import FACILITY_KEY, current_facility_rows, dedupe_country_emissions
-from emberline.session import persistent_state, workspace
-from emberline.sources import indicators, versioned
+from emberline.session import checkpoint_root, persistent_state, workspace
+from emberline.sources import indicators
 from emberline.sources.catalog import RawTables
-from emberline.sources.sinks import replace_table
+from emberline.sources.sinks import merge_by_month, replace_table
 
 
 MEASURE = ["sector", "iso3_country", "emissions_quantity"]
@@ -27,19 +27,15 @@ def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 def facility_emissions_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge facility rows into the persistent current-facility table at ``target``.
 
-    Every run merges the input files that the table has not seen, with all their
-    rows and corrections, and returns the whole table. Without ``target`` each
-    input folder has a table of its own, which later applications continue.
+    Every run merges new rows and corrections, writes the months again that they
+    belong to, and returns the whole table. Without ``target`` each input folder
+    has a table of its own, which later applications continue.
     """
-    source = RawTables(spark, folder).source_emissions
-    rows = source.select(
-        *source.columns, *(F.col(f"_metadata.{c}").alias(c) for c in versioned.FILE_IDENTITY)
-    ).withColumn("emissions_quantity", nan_to_null("emissions_quantity"))
+    rows = RawTables(spark, folder).source_emissions.withColumn(
+        "emissions_quantity", nan_to_null("emissions_quantity"))
     name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
-    merged = versioned.merge_new_files(
-        spark, target or persistent_state(spark, "facility_emissions", name), source, rows,
-        FACILITY_KEY, ["modified_date"])
-    return merged.select(*source.columns)
+    return merge_by_month(rows, target or persistent_state(spark, "facility_emissions", name),
+                          FACILITY_KEY, "modified_date", "start_time")
 
 
 def facility_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +71,9 @@ def emissions_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Write the location and source dimensions and the year-partitioned fact."""
     t = RawTables(spark, folder)
     lookup = indicators.country_lookup(t.countries, with_ordinal=True)
-    fact, locations, sources = conform.star_schema(current_facility_rows(t.source_emissions), lookup)
+    checkpoint_root(spark)
+    current = _current(spark, folder, "subsector", "source_type").checkpoint()
+    fact, locations, sources = conform.star_schema(current, lookup)
     locations = replace_table(locations, workspace(spark, "star", "dim_locations"))
     sources = replace_table(sources, workspace(spark, "star", "dim_sources"))
     for dim, key in ((locations, "location_id"), (sources, "source_dim_id")):

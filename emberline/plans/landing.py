@@ -10,14 +10,12 @@ from emberline.sources import landing
 from emberline.sources.catalog import RawTables
 from emberline.sources.sinks import replace_table
 
-# Larger files are reported and left out by these jobs.
-LARGEST_FILE_BYTES = 524_288_000
 NATIONAL_SHEET_SUFFIX = "global_carbon_project/export_emissions.csv"
 
 
 def landing_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file with its target raw table, or the reason it is skipped."""
-    return landing.file_manifest(RawTables(spark, folder).landing_files, max_bytes=LARGEST_FILE_BYTES)
+    return landing.file_manifest(RawTables(spark, folder).landing_files, max_bytes=landing.LARGEST_FILE_BYTES)
 
 
 def climate_trace_landing_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +25,7 @@ def climate_trace_landing_load(spark: SparkSession, folder: str) -> DataFrame:
     their failing columns in a quarantine table. Returns rows loaded per file.
     """
     files = RawTables(spark, folder).landing_files
-    manifest = landing.file_manifest(files, max_bytes=LARGEST_FILE_BYTES)
+    manifest = landing.file_manifest(files, max_bytes=landing.LARGEST_FILE_BYTES)
     report, quarantine = landing.load_landed_tables(
         files, manifest,
         table_path=lambda t: workspace(spark, "raw", t),
@@ -39,7 +37,7 @@ def climate_trace_landing_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     files = RawTables(spark, folder).landing_files
-    return landing.schema_drift(files, landing.file_manifest(files, max_bytes=LARGEST_FILE_BYTES))
+    return landing.schema_drift(files, landing.file_manifest(files, max_bytes=landing.LARGEST_FILE_BYTES))
 
 
 def gcp_csv_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +80,5 @@ def publish_landed_emissions(spark: SparkSession, folder: str, max_null_rate: fl
         F.year("start_time").alias("emission_year"),
     ).agg(F.count_distinct("source_id").alias("facilities"), F.sum("emissions_quantity").alias("tonnes"),
           F.count_distinct("_source_file").alias("source_files"))
-    if published.isEmpty():
-        return published
     written = replace_table(published, workspace(spark, "published", "facility_emissions"), ["emission_year"])
     return written.select(published.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from emberline.operators import marts, staging
 from emberline.operators.dedupe import current_facility_rows
 from emberline.operators import dedupe
 from emberline.operators.conform import resolve_country_names
-from emberline.session import workspace
+from emberline.session import checkpoint_root, workspace
 from emberline.sources.catalog import RawTables
 from emberline.sources.indicators import country_lookup
 from emberline.sources.sinks import replace_partitions, replace_table
@@ -71,43 +73,53 @@ def fct_emissions_by_country_co2(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(df, workspace(spark, "mart", "fct_emissions_by_country_co2"))
 
 
-def check_mart(mart: DataFrame, staged_gcp: DataFrame) -> None:
+def totals_by_year(rows: DataFrame, total: str) -> dict[int, tuple[int, int, float]]:
+    """Per year: rows, countries and their summed emissions; at most a few hundred years."""
+    found = rows.groupBy("emission_year").agg(
+        F.count("*").alias("n"), F.count_distinct("country_name").alias("countries"), F.sum(total).alias("total"))
+    return {row.emission_year: (row.n, row.countries, row.total or 0.0) for row in found.collect()}
+
+
+def check_mart(mart: dict[int, tuple[int, int, float]], national: dict[int, tuple[int, int, float]]) -> None:
     """Assert one row per country and year, and that national totals are preserved."""
-    dup = (
-        mart.groupBy("country_name", "emission_year").count().filter(F.col("count") > 1).limit(1)
-        .collect()
-    )
-    if dup:
-        raise AssertionError(f"country_year_mart repeats a country-year: {dup[0]}")
-    got = mart.agg(F.sum("total_emissions_mtco2"), F.count(F.lit(1))).first()
-    want = staged_gcp.agg(F.sum("emissions_mtco2"), F.count(F.lit(1))).first()
-    if got[1] != want[1] or abs((got[0] or 0.0) - (want[0] or 0.0)) > 1e-6 * max(1.0, abs(want[0] or 0.0)):
-        raise AssertionError(f"country_year_mart totals {got} differ from national totals {want}")
+    for year, (n, countries, total) in national.items():
+        got = mart.get(year, (0, 0, 0.0))
+        if got[0] != got[1]:
+            raise AssertionError(f"country_year_mart repeats a country in {year}")
+        if got[0] != n or abs(got[2] - total) > 1e-6 * max(1.0, abs(total)):
+            raise AssertionError(f"country_year_mart has {got} for {year}, not {(n, countries, total)}")
 
 
 def country_year_mart(spark: SparkSession, folder: str, gas: str = "co2") -> DataFrame:
     """One row per country and year; written partitioned by year, replacing rewritten years."""
     t = RawTables(spark, folder)
-    staged = marts.StagedInputs.from_raw(t.national_totals, t.indicator_observations, t.countries)
+    staged = _staged_once(t)
     mart = marts.country_year_mart(staged, t.country_emissions, t.source_emissions,
                                    t.source_ownership, gas)
     path = workspace(spark, "mart", "country_year_mart")
     return _publish_mart(mart, path, staged.gcp)
 
 
+def _staged_once(t: RawTables) -> marts.StagedInputs:
+    """Staged inputs with the wide national sheet read once and for all."""
+    checkpoint_root(t.spark)
+    staged = marts.StagedInputs.from_raw(t.national_totals, t.indicator_observations, t.countries)
+    return replace(staged, gcp=staged.gcp.checkpoint())
+
+
 def _publish_mart(mart: DataFrame, path: str, staged_gcp: DataFrame) -> DataFrame:
     """Write the mart's years, check them, and return them without older ones on disk."""
-    years = staged_gcp.select("emission_year").distinct()
+    national = totals_by_year(staged_gcp, "emissions_mtco2")
     written = replace_partitions(mart, path, ["emission_year"]).select(*marts.MART_COLUMNS)
-    written = written.join(years, "emission_year", "left_semi").select(*marts.MART_COLUMNS)
-    check_mart(written, staged_gcp)
+    written = written.where(F.col("emission_year").isin(list(national)))
+    check_mart(totals_by_year(written, "total_emissions_mtco2"), national)
     return written
 
 
 def country_year_mart_resolved(spark: SparkSession, folder: str, gas: str = "co2") -> DataFrame:
     """The country-year mart with countries matched by resolved code instead of by name."""
     t = RawTables(spark, folder)
-    staged = marts.StagedInputs.from_raw(t.national_totals, t.indicator_observations, t.countries)
+    staged = _staged_once(t)
     codes = resolve_country_names(staged.gcp.select("country_name"), country_lookup(t.countries),
                                   t.country_aliases)
     mart = marts.country_year_mart(staged, t.country_emissions, t.source_emissions,

@@ -33,6 +33,8 @@ from emberline.sources.sinks import replace_table
 
 SECTORS = ["agriculture", "buildings", "power", "transportation", "waste"]
 VERSION_TAG = "_v5_6_0"
+# Larger files are reported and left out by the jobs.
+LARGEST_FILE_BYTES = 524_288_000
 RECORDS_PER_PIECE = 10_000
 TABLES_AT_ONCE = 6
 UNREADABLE = -1
@@ -203,8 +205,12 @@ def column_type(name: str, kind: str | None) -> str:
 
 def file_headers(files: DataFrame) -> DataFrame:
     """(path, header) with sanitised header names, from the first record of each file."""
-    first = csv_records(files, header_only=True).filter(F.col("record_no") == 0)
-    return first.select("path", F.transform("fields", sanitize_header).alias("header"))
+    return header_records(csv_records(files, header_only=True))
+
+
+def header_records(records: DataFrame) -> DataFrame:
+    """(path, header) of parsed files."""
+    return records.filter(F.col("record_no") == 0).select("path", F.transform("fields", sanitize_header).alias("header"))
 
 
 def header_columns(headers: DataFrame, manifest: DataFrame) -> dict[str, list[str]]:
@@ -333,11 +339,16 @@ def infer_type(values) -> object:
 
 
 def schema_drift(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Added, missing and retyped columns of each loadable file against its reference file."""
+    """Added, missing and retyped columns of each loadable file against its reference file.
+
+    The reference is the table's oldest file. Each file is parsed once.
+    """
+    checkpoint_root(files.sparkSession)
     loadable = manifest.filter(F.col("status") == "load").select("path", "target_table", "kind")
     todo = files.select("path", "content", "modified_time").join(loadable, "path")
-    headers = file_headers(todo)
-    records = csv_records(todo).filter(F.col("record_no") > 0)
+    parsed = csv_records(todo).checkpoint()
+    headers = header_records(parsed)
+    records = parsed.filter(F.col("record_no") > 0)
     cells = records.join(headers, "path").select(
         "path", F.explode(F.arrays_zip("header", "fields")).alias("cell")
     ).select("path", F.col("cell.header").alias("column_name"),

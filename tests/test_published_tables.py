@@ -22,14 +22,23 @@ def test_merge_takes_new_files_of_a_merged_year(spark, sf001, tmp_path):
     rows = rows.withColumn("emissions_quantity", F.lit(1.0)).checkpoint()
     rows.coalesce(1).write.parquet(f"{folder}/source_emissions.parquet")
     assert facilities.facility_emissions_upsert(spark, folder, target).count() == rows.count()
-    later = rows.limit(3).withColumn("emissions_quantity", F.lit(2.0)).withColumn(
+    before = month_files(target)
+    month = rows.groupBy(F.trunc("start_time", "month").alias("month")).count().where("count >= 3").first().month
+    later = rows.where(F.trunc("start_time", "month") == month).limit(3).withColumn("emissions_quantity", F.lit(2.0)).withColumn(
         "modified_date", F.expr("modified_date + interval 1 minute"))
     later.coalesce(1).write.mode("append").parquet(f"{folder}/source_emissions.parquet")
+    after = []
     for _ in range(2):
         merged = facilities.facility_emissions_upsert(spark.newSession(), folder, target)
         assert merged.count() == rows.count()
         assert merged.where("emissions_quantity = 2").count() == 3
-    assert len([name for name in os.listdir(target) if name.startswith("v")]) == 2
+        after.append(month_files(target))
+    assert [name for name in after[0] if after[0][name] != before[name]] == [f"month={month:%Y-%m}"]
+    assert after[0] == after[1]
+
+
+def month_files(table: str) -> dict[str, list[str]]:
+    return {name: sorted(os.listdir(os.path.join(table, name))) for name in os.listdir(table) if "=" in name}
 
 
 def test_each_folder_has_its_own_merged_table(spark, data_root):
@@ -90,6 +99,16 @@ def test_stream_resumes_where_it_stopped(spark, tmp_path):
     assert sorted(row.source_id for row in rows.collect()) == [0, 1, 2, 3]
 
 
+def test_stream_leaves_out_too_large_files(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("in", "raw", "progress")]
+    _files(spark, [(SOURCES.format("a"), "source_id\n1\n"), (SOURCES.format("b"), "source_id\n" + "2\n" * 99)]
+           ).coalesce(1).write.parquet(folders[0])
+    done = run_landing_stream(spark, *folders, max_bytes=50)
+    assert [(row.path, row.rows_loaded) for row in done.collect()] == [(SOURCES.format("a"), 1)]
+    noted = spark.read.parquet(f"{folders[1]}/_progress").where("status = 'too_large'")
+    assert [row.path for row in noted.collect()] == [SOURCES.format("b")]
+
+
 def test_resolved_mart_gives_renamed_countries_their_values(spark, sf001):
     plain, resolved = (job(spark, sf001) for job in (sectors.country_year_mart, sectors.country_year_mart_resolved))
     assert resolved.columns == plain.columns and resolved.count() == plain.count()
@@ -108,4 +127,7 @@ def test_publication_gate(spark, sf001):
             spark.read.parquet(workspace(spark, "published", "_gate")).collect()}
     for row in published:
         assert gate[f"ct_{row.sector}_sources"] and row.tonnes >= 0 and row.facilities > 0
-    assert landing_jobs.publish_landed_emissions(spark, sf001).count() == len(published)
+    assert landing_jobs.publish_landed_emissions(spark, sf001).count() == len(published) > 0
+    assert landing_jobs.publish_landed_emissions(spark, sf001, max_null_rate=-1).count() == 0
+    table = workspace(spark, "published", "facility_emissions")
+    assert spark.read.schema("tonnes double").parquet(table).count() == 0
