@@ -20,22 +20,30 @@ def _literal_map(d: dict[str, float]):
     return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in d.items()))
 
 
-def co2e_totals(country_rows: DataFrame, unit_factors: dict[str, float] = UNIT_TO_TONNES,
-                gas_weights: dict[str, float] = GAS_WEIGHTS_100YR) -> DataFrame:
-    """Tonnes of CO2-equivalent per (country, sector, year).
+def tonnes_factor(unit_factors: dict[str, float] = UNIT_TO_TONNES):
+    """Factor from a row's unit to tonnes; NULL where the unit has none."""
+    return F.try_element_at(_literal_map(unit_factors), F.col("emissions_quantity_units"))
+
+
+def co2e_rows(country_rows: DataFrame, unit_factors: dict[str, float] = UNIT_TO_TONNES,
+              gas_weights: dict[str, float] = GAS_WEIGHTS_100YR) -> DataFrame:
+    """The rows that can be converted, with ``co2e``, their tonnes of CO2-equivalent.
 
     Only gases with a weight are used, so rows already in CO2-equivalent are
     not counted twice; rows whose unit has no factor are left out. The factor
     tables are literal maps inside the expression, so no join is needed.
     """
-    factor = F.element_at(_literal_map(unit_factors), F.col("emissions_quantity_units"))
-    weight = F.element_at(_literal_map(gas_weights), F.col("gas"))
-    rows = country_rows.filter(
-        F.col("gas").isin(list(gas_weights)) & F.col("emissions_quantity").isNotNull()
-        & F.col("emissions_quantity_units").isin(list(unit_factors))
-    )
+    weight = F.try_element_at(_literal_map(gas_weights), F.col("gas"))
+    rows = country_rows.withColumn("co2e", F.col("emissions_quantity") * tonnes_factor(unit_factors) * weight)
+    return rows.where("co2e is not null")
+
+
+def co2e_totals(country_rows: DataFrame, unit_factors: dict[str, float] = UNIT_TO_TONNES,
+                gas_weights: dict[str, float] = GAS_WEIGHTS_100YR) -> DataFrame:
+    """Tonnes of CO2-equivalent per (country, sector, year)."""
+    rows = co2e_rows(country_rows, unit_factors, gas_weights)
     return rows.groupBy("iso3_country", "sector", year_of("start_time").alias("emission_year")).agg(
-        F.sum(F.col("emissions_quantity") * factor * weight).alias("co2e_tonnes"),
+        F.sum("co2e").alias("co2e_tonnes"),
         F.count_distinct("gas").alias("gases"),
     )
 

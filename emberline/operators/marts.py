@@ -58,7 +58,8 @@ class StagedInputs:
         )
 
 
-def _national_base(staged: StagedInputs, one_indicator_row: bool) -> DataFrame:
+def national_base(staged: StagedInputs, one_indicator_row: bool = False) -> DataFrame:
+    """National totals with the indicators of their country and year, which can repeat a row."""
     g, c = staged.gcp.alias("g"), staged.context.alias("c")
     base = g.join(
         c,
@@ -130,7 +131,7 @@ def fct_emissions_by_country(staged: StagedInputs, agriculture: DataFrame, power
     def restrict(df: DataFrame) -> DataFrame:
         return df.filter(F.col("gas").isin(gases)) if gases is not None else df
 
-    out = _national_base(staged, one_indicator_row=False)
+    out = national_base(staged)
     sector_inputs = [
         ("agriculture", restrict(agriculture).select(
             F.col("iso3").alias("_k"), F.col("emission_year").alias("_y"),
@@ -230,7 +231,7 @@ def country_year_mart(staged: StagedInputs, country_emissions: DataFrame,
     current facility rows. Both are aggregated to (iso3, year) first, so the
     joins to the national rows are at most one-to-one.
     """
-    base = _national_base(staged, one_indicator_row=True) if codes is None else _resolved_base(staged, codes)
+    base = national_base(staged, one_indicator_row=True) if codes is None else _resolved_base(staged, codes)
     tonnes = sector_tonnes(dedupe_country_emissions(country_emissions), gas)
     facility_rows = current_facility_rows(
         source_emissions, ["iso3_country", "sector", "source_name", "emissions_quantity"])
