@@ -46,6 +46,11 @@ def year_of(ts: str | Column) -> Column:
     return F.year(col_of(ts)).cast("int")
 
 
+def newest_first(name: str) -> Column:
+    """Microseconds from a timestamp to a far date, so that the latest one is the least."""
+    return F.expr(f"timestampdiff(MICROSECOND, {name}, TIMESTAMP_NTZ '9999-12-31 00:00:00')")
+
+
 def _over(agg: Column, window) -> Column:
     return agg.over(window) if window is not None else agg
 

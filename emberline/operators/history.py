@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import is_missing_number, nan_to_null, year_of
+from emberline.functions.columns import is_missing_number, nan_to_null, newest_first, year_of
 from emberline.operators.dedupe import COUNTRY_KEY, FACILITY_KEY, latest_per_key
 
 # Sums of rises and falls are exact in this type, so a total that returns to zero is zero.
@@ -98,12 +98,10 @@ def complete_facility_series(facility_rows: DataFrame, source_confidence: DataFr
         "origin", F.when(F.col("emissions_quantity").isNotNull(), "reported")
         .when(F.coalesce(estimated, F.lit(False)), "estimated").otherwise("missing"))
     rows = rows.withColumn("year", F.when(F.col("origin") == "estimated", F.year("start_time")))
-    # The latest start has the least age, so the least struct is the period that counts.
-    age = F.expr("timestampdiff(MICROSECOND, start_time, TIMESTAMP_NTZ '9999-12-31 00:00:00')")
     touched = F.expr("sequence(year(start_time), year(end_time - interval 1 microsecond))")
     periods = source_confidence.where("start_time < end_time").select(
         "source_id", F.explode(touched).alias("year"), F.struct(
-            age.alias("age"), "gas", "activity", "emissions_factor", "start_time", "end_time").alias("period"),
+            newest_first("start_time").alias("age"), "gas", "activity", "emissions_factor", "start_time", "end_time").alias("period"),
     ).groupBy("source_id", "year").agg(F.collect_set("period").alias("periods"))
     holding = F.filter("periods", lambda p: (p["start_time"] <= F.col("start_time")) & (F.col("start_time") < p["end_time"]))
     rated = rows.join(periods, ["source_id", "year"], "left").withColumn("rating", F.array_min(holding))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from emberline.operators.mart_sql import COUNTRY_LOOKUP_SQL, COUNTRY_YEAR_MART_SQL
+from emberline.operators.mart_sql import COUNTRY_LOOKUP_SQL, COUNTRY_YEAR_MART_SQL, CURRENT_FACILITY_ROWS_SQL
 
 AUDITED = [("country_emissions", "emissions_quantity"), ("source_emissions", "emissions_quantity"),
            ("source_emissions", "capacity"), ("source_emissions", "activity"),
@@ -43,7 +43,39 @@ FROM o JOIN ({COUNTRY_YEAR_MART_SQL}) m ON m.iso3 = o.iso3 AND m.emission_year =
 WHERE total_emissions_mtco2 IS NOT NULL AND region_name IS DISTINCT FROM 'Aggregates' GROUP BY ALL
 """
 
+FACILITY_WEATHER_RESPONSE_SQL = f"""
+WITH f AS ({CURRENT_FACILITY_ROWS_SQL}),
+l AS (
+  SELECT source_id, lat, lon FROM f WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+  QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY start_time DESC, gas) = 1
+),
+t AS (
+  SELECT lat AS cell_latitude, lon AS cell_longitude, date_trunc('month', time) AS month, avg(t) AS temperature
+  FROM ({WEATHER_CELLS_SQL}) WHERE t IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 GROUP BY ALL
+),
+g AS (SELECT DISTINCT cell_latitude, cell_longitude FROM t),
+d AS (
+  SELECT source_id, cell_latitude, cell_longitude, 2 * 6371 * asin(sqrt(least(1, sin(radians(cell_latitude - lat) / 2) ** 2
+           + cos(radians(lat)) * cos(radians(cell_latitude)) * sin(radians(cell_longitude - lon) / 2) ** 2))) AS distance_km
+  FROM l, g
+),
+n AS (
+  SELECT * FROM d
+  QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY round(distance_km, 6), cell_latitude, cell_longitude) = 1
+)
+SELECT f.source_id, f.gas, n.cell_latitude, n.cell_longitude, n.distance_km,
+       count(*) FILTER (WHERE emissions_quantity IS NOT NULL AND temperature IS NOT NULL) AS n_pairs,
+       regr_sxy(emissions_quantity, temperature) / nullif(regr_sxx(emissions_quantity, temperature), 0) AS slope,
+       regr_sxy(emissions_quantity, temperature) / nullif(sqrt(regr_sxx(emissions_quantity, temperature)
+         * regr_syy(emissions_quantity, temperature)), 0) AS correlation
+FROM f JOIN n ON n.source_id = f.source_id
+LEFT JOIN t ON t.cell_latitude = n.cell_latitude AND t.cell_longitude = n.cell_longitude
+  AND t.month = date_trunc('month', f.start_time)
+GROUP BY ALL
+"""
+
 OBSERVATION_SQL = {
+    "facility_weather_response": FACILITY_WEATHER_RESPONSE_SQL,
     "quality_report": QUALITY_REPORT_SQL,
     "weather_by_country": WEATHER_BY_COUNTRY_SQL,
     "validate_against_observations": OBSERVATION_CORRELATION_SQL,

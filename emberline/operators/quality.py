@@ -91,3 +91,22 @@ def schema_rule_reason(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), "conforming").otherwise("rejected")
     )
+
+
+def compare_copies(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct row of either side with its copies: ``landed``, ``stored``, ``missing`` and ``surplus``.
+
+    One shuffle answers both directions of a multiset difference. NULL equals NULL.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = landed.withColumns({"landed": one, "stored": none}).unionByName(
+        stored.withColumns({"landed": none, "stored": one}))
+    counts = both.groupBy(*landed.columns).agg(F.sum("landed").alias("landed"), F.sum("stored").alias("stored"))
+    return counts.withColumns({"missing": F.greatest(F.col("landed") - F.col("stored"), none),
+                               "surplus": F.greatest(F.col("stored") - F.col("landed"), none)})
+
+
+def each_copy(counts: DataFrame, count: str) -> DataFrame:
+    """The compared rows, each as often as its ``count`` says."""
+    rows = counts.drop("landed", "stored", "missing", "surplus").columns
+    return counts.where(F.col(count) > 0).select(*rows, F.explode(F.sequence(F.lit(1), count)).alias("copy")).drop("copy")

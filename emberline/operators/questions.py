@@ -341,11 +341,22 @@ def compare_countries(mart: DataFrame, a: str, b: str | None) -> DataFrame:
 
 
 def compare_top_two(mart: DataFrame) -> DataFrame:
-    """compare_countries for the first two countries of ``top_emitters``."""
-    names = [r["country_name"] for r in top_emitters(mart, 2).orderBy("position").collect()]
-    if not names:
-        return compare_countries(mart, None, None).limit(0)
-    return compare_countries(mart, names[0], names[1] if len(names) > 1 else None)
+    """The two largest emitters of ``top_emitters`` side by side, one row per year either has.
+
+    ``mart`` is read twice and should be a stored table.
+    """
+    top = top_emitters(mart, 2).select("country_name", "position")
+    rows = mart.filter(F.col(TOTAL).isNotNull()).join(F.broadcast(top), "country_name")
+
+    def of(position: int, value: str):
+        return F.max(F.when(F.col("position") == position, F.col(value)))
+
+    named = rows.withColumns({"country_a": of(1, "country_name").over(_all_rows()),
+                              "country_b": of(2, "country_name").over(_all_rows())})
+    totals = named.groupBy("emission_year", "country_a", "country_b").agg(
+        of(1, TOTAL).alias("total_a"), of(2, TOTAL).alias("total_b"))
+    return totals.select("emission_year", "country_a", "total_a", "country_b", "total_b",
+                         (F.col("total_a") - F.col("total_b")).alias("difference"))
 
 
 def sector_reconciliation(mart: DataFrame, tolerance: float = 0.2) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.session import workspace
+from emberline.functions.columns import clean_text, nan_to_null
+from emberline.operators import quality
+from emberline.session import checkpoint_root, workspace
 from emberline.sources import landing
 from emberline.sources.catalog import RawTables
 from emberline.sources.sinks import replace_table
@@ -52,22 +54,51 @@ PUBLISHED_COLUMNS = {"iso3_country": "string", "gas": "string", "start_time": "t
                      "emissions_quantity": "double", "source_id": "bigint", "_source_file": "string"}
 
 
-def publish_landed_emissions(spark: SparkSession, folder: str, max_null_rate: float = 0.05) -> DataFrame:
-    """Load landed files and publish annual facility emissions from the tables that pass a gate.
+AUDITED_COLUMNS = {"source_id": "bigint", "source_name": "string", "iso3_country": "string", "sector": "string",
+                   "subsector": "string", "gas": "string", "start_time": "timestamp_ntz", "end_time": "timestamp_ntz",
+                   "emissions_quantity": "double", "capacity": "double", "capacity_units": "string", "lat": "double",
+                   "lon": "double"}
 
-    A facility table passes when at most ``max_null_rate`` of its quantities are
-    missing and none is negative; all are judged before any is published. The
-    gate's figures are kept in a table of their own.
-    """
+
+def _landed_facilities(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
+    """Load the landed files; return ``target_table`` and ``columns`` of all facility tables."""
     loaded = climate_trace_landing_load(spark, folder).filter(F.col("target_table").endswith("_sources"))
     names = sorted(row[0] for row in loaded.select("target_table").distinct().collect())
     rows = spark.createDataFrame([], "target_table string, " + ", ".join(
-        f"{name} {kind}" for name, kind in PUBLISHED_COLUMNS.items()))
+        f"{name} {kind}" for name, kind in columns.items()))
     for name in names:
         table = spark.read.parquet(workspace(spark, "raw", name))
         rows = rows.unionByName(table.select(F.lit(name).alias("target_table"), *(
-            (F.col(c) if c in table.columns else F.lit(None)).cast(kind).alias(c)
-            for c, kind in PUBLISHED_COLUMNS.items())))
+            (F.col(c) if c in table.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items())))
+    return rows
+
+
+def landed_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare landed facility rows with the stored table, copy by copy.
+
+    Returns rows landed, stored, missing from the store and surplus in it, per
+    sector, gas and year. The missing and surplus rows themselves go to two tables.
+    """
+    landed = _landed_facilities(spark, folder, AUDITED_COLUMNS).drop("target_table")
+    stored = RawTables(spark, folder).source_emissions.select(*(
+        (clean_text(name) if kind == "string" else nan_to_null(name) if kind == "double" else F.col(name)).alias(name)
+        for name, kind in AUDITED_COLUMNS.items()))
+    checkpoint_root(spark)
+    compared = quality.compare_copies(landed, stored).checkpoint()
+    for name in ("missing", "surplus"):
+        replace_table(quality.each_copy(compared, name), workspace(spark, "audit", f"{name}_rows"))
+    return compared.groupBy("sector", "gas", F.year("start_time").alias("emission_year")).agg(
+        *(F.sum(name).alias(f"{name}_rows") for name in ("landed", "stored", "missing", "surplus")))
+
+
+def publish_landed_emissions(spark: SparkSession, folder: str, max_null_rate: float = 0.05) -> DataFrame:
+    """Load landed files and publish annual facility emissions from the tables that pass a gate.
+
+    A facility table passes when at most ``max_null_rate`` of its quantities are
+    missing and none is negative; all are judged before any is published. The
+    gate's figures are kept in a table of their own.
+    """
+    rows = _landed_facilities(spark, folder, PUBLISHED_COLUMNS)
     quantity = F.col("emissions_quantity")
     gate = rows.groupBy("target_table").agg(
         F.avg(quantity.isNull().cast("int")).alias("null_rate"), F.count_if(quantity < 0).alias("negatives"),

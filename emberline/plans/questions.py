@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators import questions as q
 from emberline.operators.marts import mart_from_raw
+from emberline.session import checkpoint_root
 from emberline.sources.catalog import RawTables
 
 
@@ -134,5 +135,7 @@ def compare_countries(spark: SparkSession, folder: str, a: str | None = None,
     """Two countries side by side; by default the first two of top_emitters."""
     mart = _mart(spark, folder)
     if a is None:
-        return q.compare_top_two(mart)
+        checkpoint_root(spark)
+        return q.compare_top_two(mart.select(
+            "country_name", "iso3", "emission_year", "region_name", "total_emissions_mtco2").checkpoint())
     return q.compare_countries(mart, a, b)

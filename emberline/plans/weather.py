@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import models, questions
+from emberline.operators import models, nearest, questions
+from emberline.operators.dedupe import current_facility_rows
 from emberline.operators.marts import mart_from_raw
 from emberline.operators.quality import check_not_null, check_unique
 from emberline.session import workspace
@@ -42,6 +43,12 @@ def weather_adjusted_emissions(spark: SparkSession, folder: str) -> DataFrame:
     return models.weather_adjusted_emissions(mart_from_raw(t), temps)
 
 
+def facility_weather_response(spark: SparkSession, folder: str) -> DataFrame:
+    t = RawTables(spark, folder)
+    rows = current_facility_rows(t.source_emissions, ["emissions_quantity", "lat", "lon"])
+    return nearest.facility_weather_response(rows, weather.grid_cells(t.weather_slices))
+
+
 def validate_against_observations(spark: SparkSession, folder: str) -> DataFrame:
     t = RawTables(spark, folder)
     return questions.validate_against_observations(mart_from_raw(t), t.sensor_readings)

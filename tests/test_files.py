@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.operators.conform import resolve_country_names
 from emberline.sources import landing
 from emberline.sources.national_totals import national_totals_long
 
@@ -99,3 +100,30 @@ def test_national_sheet_table(spark):
     got = sorted(tuple(r) for r in national_totals_long(sheet).collect())
     assert got == [(2019, "Arcadia", 9.5), (2020, "Arcadia", 10.0), (2021, "Arcadia", 0.0),
                    (2021, "St. Brendan", -1.5)]
+
+
+def test_schema_drift(spark):
+    """Columns against the oldest file of the table; a column without values has no type to differ in."""
+    name = "landing/climate_trace/power/{}_country_emissions_v5_6_0.csv"
+    files = _files(spark, [
+        (name.format("a"), "iso3_country,Flag,note,emissions_quantity\nXAA,1,x,2.5\n"),
+        (name.format("b"), "ISO3 country,flag,emissions_quantity,extra\nXAA,y,oops,\n"),
+        (name.format("c"), "note,flag,iso3_country,emissions_quantity\n,,XAB,\n"),
+    ])
+    found = landing.schema_drift(files, landing.file_manifest(files))
+    assert sorted(tuple(row)[2:] for row in found.where("path like '%/b_%'").collect()) == [
+        ("extra", "added", None, "empty"), ("flag", "retyped", "bigint", "string"), ("note", "missing", "string", None)]
+    assert found.where("path not like '%/b_%'").count() == 0
+
+
+def test_country_names(spark):
+    """The first step with a code decides: equal name, alias, then the name without accents and the like."""
+    lookup = spark.createDataFrame([("Ayland", "XAA"), ("Côte Bee", "XBB"), ("Twin", "XT1"), ("twin", "XT2"), ("Dee, Rep.", "XDD")],
+                                   "country string, iso3_code string")
+    aliases = spark.createDataFrame([("The Bees ", "XBB"), ("Both", "X1"), ("both", "X2"), ("Ayland", "XZZ")],
+                                    "alias string, iso3 string")
+    names = ["Ayland", "the bees", "Both", "Cote Bee", "TWIN", "Nowhere", "Twin"]
+    found = resolve_country_names(spark.createDataFrame([(n,) for n in names], "country_name string"), lookup, aliases)
+    assert {row.country_name: tuple(row)[1:] for row in found.collect()} == {
+        "Ayland": ("XAA", "exact"), "the bees": ("XBB", "alias"), "Both": (None, "ambiguous"),
+        "Cote Bee": ("XBB", "normalized"), "TWIN": (None, "ambiguous"), "Nowhere": (None, "unmatched"), "Twin": ("XT1", "exact")}

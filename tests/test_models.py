@@ -45,3 +45,24 @@ def test_kmeans_fixed_point(mart):
     d = ((z[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
     own = d[np.arange(len(z)), labels]
     assert np.all(own <= d.min(axis=1) + 1e-9)
+
+
+def test_weather_adjusted_emissions(spark):
+    """Fits per country against numpy; countries with too few years or one temperature are left out."""
+    rng = np.random.default_rng(3)
+    data = {"Ayland": rng.normal(280, 3, 9), "Beeland": rng.normal(290, 2, 3), "Two years": [280.0, 281.0],
+            "Constant": [285.0] * 5, "World": rng.normal(287, 1, 6)}
+    rows = [(name, name[:3], 2000 + k, "Aggregates" if name == "World" else "North", float(t), float(2 * t + rng.normal()))
+            for name, temperatures in data.items() for k, t in enumerate(temperatures)]
+    frame = spark.createDataFrame(rows, "country_name string, iso3 string, emission_year int, region_name string, "
+                                        "temperature_k double, total_emissions_mtco2 double")
+    found = models.weather_adjusted_emissions(frame.drop("temperature_k"), frame.select("iso3", "emission_year", "temperature_k"))
+    found = {(row.country_name, row.emission_year): row for row in found.collect()}
+    assert {name for name, _ in found} == {"Ayland", "Beeland"}
+    for name in ("Ayland", "Beeland"):
+        own = [row for row in rows if row[0] == name]
+        slope, intercept = np.polyfit([row[4] for row in own], [row[5] for row in own], 1)
+        for row in own:
+            fit = found[name, row[2]]
+            assert fit.slope == pytest.approx(slope) and fit.fitted == pytest.approx(intercept + slope * row[4])
+            assert fit.residual == pytest.approx(row[5] - fit.fitted)

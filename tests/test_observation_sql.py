@@ -18,6 +18,7 @@ def by_country(spark, folder):
 
 JOBS = {
     "quality_report": quality.quality_report,
+    "facility_weather_response": weather.facility_weather_response,
     "weather_by_country": by_country,
     "validate_against_observations": weather.validate_against_observations,
 }

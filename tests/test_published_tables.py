@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from emberline.operators import quality as operators_quality
 from emberline.plans import facilities, landing as landing_jobs, quality, sectors
 from emberline.session import workspace
 from emberline.sources import landing
@@ -131,3 +132,24 @@ def test_publication_gate(spark, sf001):
     assert landing_jobs.publish_landed_emissions(spark, sf001, max_null_rate=-1).count() == 0
     table = workspace(spark, "published", "facility_emissions")
     assert spark.read.schema("tonnes double").parquet(table).count() == 0
+
+
+def test_audit_of_landed_rows(spark, sf001):
+    found = landing_jobs.landed_rows_audit(spark, sf001)
+    landed = landing_jobs._landed_facilities(spark, sf001, landing_jobs.AUDITED_COLUMNS).drop("target_table").checkpoint()
+    stored = spark.read.parquet(f"{sf001}/source_emissions.parquet").select(*(
+        F.nanvl(name, F.lit(None).cast("double")).alias(name) if kind == "double" else
+        F.regexp_replace(name, r"[\t\n]", " ").alias(name) if kind == "string" else F.col(name)
+        for name, kind in landing_jobs.AUDITED_COLUMNS.items())).checkpoint()
+    sums = found.agg(*(F.sum(f"{name}_rows") for name in ("landed", "stored", "missing", "surplus"))).first()
+    missing, surplus = landed.exceptAll(stored), stored.exceptAll(landed)
+    assert tuple(sums) == (landed.count(), stored.count(), missing.count(), surplus.count()) and sums[0] > 0
+    for name, rows in (("missing", missing), ("surplus", surplus)):
+        written = spark.read.parquet(workspace(spark, "audit", f"{name}_rows"))
+        assert written.exceptAll(rows).count() == rows.exceptAll(written).count() == 0
+
+
+def test_copies_are_compared_one_by_one(spark):
+    landed, stored = (spark.createDataFrame([(x,) for x in rows], "x int") for rows in ([1, 1, 1, 2, None], [1, 3, 3, None, None]))
+    rows = {row.x: tuple(row)[1:] for row in operators_quality.compare_copies(landed, stored).collect()}
+    assert rows == {1: (3, 1, 2, 0), 2: (1, 0, 1, 0), 3: (0, 2, 0, 2), None: (1, 2, 0, 1)}
