@@ -21,8 +21,10 @@ def test_odd_documents(spark, data_root, odd_documents):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, folder)
         assert after.columns == docs.columns, name
-        assert after.count() == {"quality": 0, "near_duplicates": 8}.get(name, docs.count()), name
+        assert after.count() == {"quality": 5, "near_duplicates": 8}.get(name, docs.count()), name
         assert stage(spark, docs.where("false"), folder).count() == 0
+    good = {row.text for row in corpus_pipeline.keep_good_documents(spark, docs, folder).collect()}
+    assert "one two" in good and all(text.strip() and not text.startswith("same words") for text in good)
     encoded = corpus_pipeline.encode_documents(spark, docs, folder)
     assert {*docs.columns, "token_ids", "n_tokens"} == {*encoded.columns, "text"}
     tokens = {row.doc_id: row.n_tokens for row in encoded.collect()}
