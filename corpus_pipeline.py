@@ -32,9 +32,13 @@ def whole_rows(judged: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents whose words read unlike trusted text or repeat themselves.
+
+    Short ones stay: length alone says nothing about quality.
+    """
     judged = quality.judge_quality(beside_text(docs), read_table(spark, sf_dir, "labels"), keep_text=True)
-    return whole_rows(judged.where("kept"), docs)
+    good = F.col("ratio") >= quality.LEAST_RATIO
+    return whole_rows(judged.where(good & (F.col("n_words") > 0) & (2 * F.col("n_repeat_words") <= F.col("n_words"))), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
