@@ -120,9 +120,11 @@ def fct_emissions_by_country(staged: StagedInputs, agriculture: DataFrame, power
 
     The national rows are few, but every sector join multiplies them, so the
     output is several orders of magnitude larger than any input. After the
-    first sector join the partial rows are spread round-robin over
+    first and the third sector join the partial rows are spread round-robin over
     ``fanout_partitions`` tasks (default: four per core), so one country-year
-    with many sector rows is multiplied out by many tasks, not by one. The
+    with many sector rows is multiplied out by many tasks, not by one. Joins of
+    one stage hold all that a row is multiplied into until it is done; the second
+    spread keeps that to two joins' worth. The
     sector sides are small aggregates that adaptive execution broadcasts
     when their measured size is below the broadcast threshold.
     """
@@ -159,7 +161,7 @@ def fct_emissions_by_country(staged: StagedInputs, agriculture: DataFrame, power
         out = out.join(
             side, (out.iso3 == side._k) & (out.emission_year == side._y), "left"
         ).drop("_k", "_y")
-        if i == 0:
+        if i in (0, 2):
             out = out.repartition(parts)
     return out.select(*MART_COLUMNS)
 
