@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import newest_first, ols_slope, safe_corr
 from emberline.operators.inventory import on_earth
 
 EARTH_KM = 6371.0
-AREA_DEGREES = 5
-SLACK_KM = 1e-6
+# Sides of the areas that cells are searched by, from large to small.
+AREA_DEGREES = (25.0, 5.0, 1.0, 0.2)
+SEARCH_TASKS = 96
+SLACK_KM = 1e-3
 
 
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -20,37 +22,62 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def nearest_cells(places: DataFrame, cells: DataFrame) -> DataFrame:
-    """The cell nearest to each distinct ``lat``, ``lon``, however far it is.
+def areas_of(cells: DataFrame, level: int) -> DataFrame:
+    """The areas that hold cells: centre, and the distances to the innermost and outermost cell."""
+    degrees = AREA_DEGREES[level]
+    lat, lon = ((F.floor(F.col(name) / degrees) + 0.5) * degrees for name in ("latitude", "longitude"))
+    away = great_circle_km(F.col("centre_lat"), F.col("centre_lon"), F.col("latitude"), F.col("longitude"))
+    return cells.withColumns({"centre_lat": F.least(lat, F.lit(90.0)), "centre_lon": lon}).groupBy(
+        *(f"area_{i}" for i in range(max(level - 1, 0), level + 1)), "centre_lat", "centre_lon",
+    ).agg(F.min(away).alias("inner"), F.max(away).alias("outer"))
+
 
-    Cells are kept by area of five degrees, each with a centre and the distance to
-    its outermost cell. No cell of an area is nearer than the centre's distance less
-    that radius, and none is needed if another area has a cell that is surely nearer.
-    The few areas left meet their cells in a join on the area. There are at most 2,701
-    areas, whatever the data, so their list is broadcast. Ties go to the lower
-    latitude, then to the lower longitude. Returns ``cell_latitude``,
-    ``cell_longitude`` and ``distance_km`` for each place.
+def cells_to_compare(places: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each distinct ``lat``, ``lon`` with the few cells among which its nearest is.
+
+    Cells are kept by area, and areas by larger areas. No cell of an area is nearer
+    than the centre's distance less that of its outermost cell, and none is needed if
+    another area has a cell that is surely nearer. The few areas left are searched in
+    the same way by their own smaller areas, so that a place meets a few cells only,
+    however many there are. There are at most 128 of the largest areas, whatever the
+    data, so their list is broadcast.
     """
-    row, column = (F.floor(F.col(name) / AREA_DEGREES) for name in ("latitude", "longitude"))
-    centre = [(F.floor(F.col(name) / AREA_DEGREES) + 0.5) * AREA_DEGREES for name in ("latitude", "longitude")]
-    cells = cells.select("latitude", "longitude", (row * 1000 + column).alias("area"), F.struct(
-        F.least(centre[0], F.lit(90.0)).alias("lat"), centre[1].alias("lon")).alias("centre"))
-    radius = great_circle_km(F.col("centre.lat"), F.col("centre.lon"), F.col("latitude"), F.col("longitude"))
-    areas = cells.groupBy("area", "centre").agg(F.max(radius).alias("radius")).agg(
-        F.collect_list(F.struct("area", "centre", "radius")).alias("areas")).withColumn("all", F.lit(1))
+    cells = cells.select("latitude", "longitude", *(
+        (F.floor(F.col("latitude") / degrees) * 10_000 + F.floor(F.col("longitude") / degrees)).alias(f"area_{level}")
+        for level, degrees in enumerate(AREA_DEGREES)))
+    areas = areas_of(cells, 0).agg(F.collect_list(F.struct(
+        "area_0", "centre_lat", "centre_lon", "inner", "outer")).alias("areas")).withColumn("all", F.lit(1))
 
     def with_distance(area: Column) -> Column:
-        away = great_circle_km(F.col("lat"), F.col("lon"), area["centre"]["lat"], area["centre"]["lon"])
-        return F.struct(area["area"].alias("area"), (away - area["radius"]).alias("least"),
-                        (away + area["radius"]).alias("most"))
+        away = great_circle_km(F.col("lat"), F.col("lon"), area["centre_lat"], area["centre_lon"])
+        return F.struct(area["area_0"].alias("area"), (away - area["outer"]).alias("least"),
+                        (away + area["inner"]).alias("most"))
 
-    near = places.select("lat", "lon").distinct().withColumn("all", F.lit(1)).join(F.broadcast(areas), "all").select(
-        "lat", "lon", F.transform("areas", with_distance).alias("areas"))
+    # Each place takes much work for its few bytes, so places are spread by number.
+    near = places.select("lat", "lon").distinct().repartition(SEARCH_TASKS, "lat", "lon").withColumn("all", F.lit(1)).join(
+        F.broadcast(areas), "all").select("lat", "lon", F.transform("areas", with_distance).alias("areas"))
     near = near.withColumn("surely", F.array_min(F.transform("areas", lambda area: area["most"])) + SLACK_KM)
     candidates = near.select("lat", "lon", F.explode(
-        F.filter("areas", lambda area: area["least"] <= F.col("surely"))["area"]).alias("area"))
+        F.filter("areas", lambda area: area["least"] <= F.col("surely"))["area"]).alias("area_0"))
+
+    away = great_circle_km(F.col("lat"), F.col("lon"), F.col("centre_lat"), F.col("centre_lon"))
+    for level in range(1, len(AREA_DEGREES)):
+        parts = candidates.join(areas_of(cells, level), f"area_{level - 1}").select(
+            "lat", "lon", f"area_{level}", (away - F.col("outer")).alias("least"), (away + F.col("inner")).alias("most"))
+        surely = F.min("most").over(Window.partitionBy("lat", "lon")) + SLACK_KM
+        candidates = parts.withColumn("surely", surely).where("least <= surely").select("lat", "lon", f"area_{level}")
+
+    return candidates.join(cells, f"area_{len(AREA_DEGREES) - 1}").select("lat", "lon", "latitude", "longitude")
+
+
+def nearest_cells(places: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cell nearest to each distinct ``lat``, ``lon``, however far it is.
+
+    Ties go to the lower latitude, then to the lower longitude. Returns
+    ``cell_latitude``, ``cell_longitude`` and ``distance_km`` for each place.
+    """
     distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"))
-    best = candidates.join(cells, "area").groupBy("lat", "lon").agg(
+    best = cells_to_compare(places, cells).groupBy("lat", "lon").agg(
         F.min(F.struct(F.round(distance, 6).alias("rounded"), "latitude", "longitude", distance.alias("km"))).alias("best"))
     return best.select("lat", "lon", F.col("best.latitude").alias("cell_latitude"),
                        F.col("best.longitude").alias("cell_longitude"), F.col("best.km").alias("distance_km"))
